@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+
+Each `<job name>.sql` file computes the job's rows from the raw tables, registered as views under their names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """{job name: SQL text} for every job that has reference SQL."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
