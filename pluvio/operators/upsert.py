@@ -21,10 +21,11 @@ def bucket_of(cols: list[str], buckets: int = BUCKETS):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a merge has committed: dynamic partition overwrite creates the folder only at job commit."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return bool(fs.exists(hpath))
 
 
 def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order: list[str], payload: list[str],
