@@ -50,5 +50,24 @@ def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order: lis
      .partitionBy("_bucket").parquet(target_path))
 
 
+def arrival_slices(df: DataFrame, time_col: str, n: int) -> list:
+    """Filters cutting `df` into `n` consecutive ranges of `time_col` (a timestamp), oldest first.
+
+    The bounds are approximate quantiles of the column: n - 1 scalars reach the driver, never rows."""
+    micros = F.unix_micros(F.col(time_col))
+    probs = [i / n for i in range(1, n)]
+    bounds = (df.select(micros.cast("double").alias("_m")).approxQuantile("_m", probs, 0.001) if n > 1 else [])
+    edges = [None] + sorted({int(b) for b in bounds}) + [None]
+    slices = []
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (micros > F.lit(lo))
+        if hi is not None:
+            cond = cond & (micros <= F.lit(hi))
+        slices.append(cond)
+    return slices
+
+
 def read_target(spark: SparkSession, target_path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(target_path).select(*columns)
