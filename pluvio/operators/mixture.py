@@ -1,12 +1,12 @@
 """Generative gap filling from a Gaussian mixture of complete rows.
 
 The mixture is fitted with MLlib's distributed `GaussianMixture` on complete rows, each scaled to [0, 1] by its
-own station's minimum and maximum, over all stations together. Filling draws one sample per incomplete row: the
-component and the normal noise come from hashes of (seed, station, date), so the draw is repeatable under any
-partitioning and needs no per-row Python. The sample is mean + L z with L the Cholesky factor of the component
-covariance, evaluated as column expressions, clipped to [0, 1], mapped back to the station's units (the range of
-all stations when the station never observes the column) and written into null cells only. A row's observed
-values do not influence its draw.
+own station's minimum and maximum over its complete rows, over all stations together. Filling draws one sample
+per incomplete row: the component (with the station's average posterior weights) and the normal noise come from
+hashes of (seed, station, date), so the draw is repeatable under any partitioning and needs no per-row Python.
+The sample is mean + L z with L the Cholesky factor of the component covariance, evaluated as column
+expressions, clipped to [0, 1], mapped back to the station's units and written into null cells only. A row's
+observed values do not influence its draw.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import math
 import numpy as np
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,16 +35,33 @@ def _keys(keys: list[str] | None) -> list[str]:
 
 def fit_row_model(df: DataFrame, cols: list[str], keys: list[str] | None = None, k: int = 4, seed: int = 0,
                   max_iter: int = 50) -> tuple[GaussianMixtureModel, DataFrame]:
-    """Fit one mixture over all stations' complete rows, scaled per station. Returns (model, scaling stats)."""
+    """Fit one mixture over all stations' complete rows, each min-max scaled by its station's range over its
+    complete rows (the rows the model learns from, so a rare wild value in an incomplete row cannot stretch the
+    scale). Returns (model, scaling stats)."""
     keys = _keys(keys)
-    stats = scaling.fit_minmax(df, cols, keys)
     complete = df.filter(~any_null(cols))
+    stats = scaling.fit_minmax(complete, cols, keys)
     scaled = scaling.apply_minmax(complete, stats, cols, keys)
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(scaled).select("features")
     gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter, featuresCol="features")
     return gm.fit(vec), stats
 
 
+def station_component_weights(model: GaussianMixtureModel, df: DataFrame, stats: DataFrame, cols: list[str],
+                              keys: list[str] | None = None) -> DataFrame:
+    """Per station: the average posterior probability of each component over its complete rows (`w0`..).
+
+    Drawing the component with its station's weights keeps fills close to the station's own distribution; the
+    draw still ignores the row's observed values."""
+    keys = _keys(keys)
+    complete = df.filter(~any_null(cols))
+    scaled = scaling.apply_minmax(complete, stats, cols, keys)
+    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(scaled)
+    post = model.transform(vec).select(*keys, vector_to_array("probability").alias("_p"))
+    k = len(model.weights)
+    return post.groupBy(*keys).agg(*[F.avg(F.col("_p").getItem(i)).alias(f"w{i}") for i in range(k)])
+
+
 def model_parameters(model: GaussianMixtureModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(weights [k], means [k, d], Cholesky factors [k, d, d]); the model is small and lives on the driver."""
     weights = np.asarray(model.weights, dtype=float)
@@ -97,23 +115,41 @@ def generative_fill(df: DataFrame, cols: list[str], model: GaussianMixtureModel,
     """Fill the null cells of incomplete rows with one draw of the mixture mapped to station units."""
     keys = _keys(keys)
     weights, means, chols = model_parameters(model)
-    cum = np.cumsum(weights / weights.sum())
-    u = _uniform(seed, keys, 0)
-    comp = None
-    for i, edge in enumerate(cum[:-1]):
-        comp = F.when(u < F.lit(float(edge)), F.lit(i)) if comp is None else comp.when(u < F.lit(float(edge)), F.lit(i))
-    comp = F.lit(len(cum) - 1) if comp is None else comp.otherwise(F.lit(len(cum) - 1))
-
-    # Range over all stations: one row of 2 * d numbers, used as literals.
+    k = len(weights)
+    # Component weights: the station's own (see station_component_weights), else the model's.
+    station_w = station_component_weights(model, df, stats, cols, keys)
+    glob_w = weights / weights.sum()
+    w = [F.coalesce(F.col(f"w{i}"), F.lit(float(glob_w[i]))) for i in range(k)]
+    total = sum(w[1:], w[0])
+    u = _uniform(seed, keys, 0) * total
+    comp, acc = None, None
+    for i in range(k - 1):
+        acc = w[i] if acc is None else acc + w[i]
+        comp = F.when(u < acc, F.lit(i)) if comp is None else comp.when(u < acc, F.lit(i))
+    comp = F.lit(k - 1) if comp is None else comp.otherwise(F.lit(k - 1))
+
+    # A draw maps back through the station's complete-row range. A station without complete rows uses the
+    # complete-row range of all stations (one row of 2 * d numbers, used as literals) cut to its own observed
+    # range, or its observed range when the two do not overlap; a column it never observes uses the all-station
+    # range. Every fill therefore stays inside the station's observed range.
+    observed = scaling.fit_minmax(df, cols, keys).select(
+        *keys, *[F.col(f"lo_{c}").alias(f"olo_{c}") for c in cols], *[F.col(f"hi_{c}").alias(f"ohi_{c}") for c in cols])
     glob = stats.agg(*[F.min(f"lo_{c}").alias(f"glo_{c}") for c in cols],
                      *[F.max(f"hi_{c}").alias(f"ghi_{c}") for c in cols]).first()
-    # Station ranges, falling back to the range over all stations for a column the station never observes.
-    ranges = stats.select(
-        *keys, *[F.coalesce(F.col(f"lo_{c}"), F.lit(glob[f"glo_{c}"]).cast("double")).alias(f"lo_{c}") for c in cols],
-        *[F.coalesce(F.col(f"hi_{c}"), F.lit(glob[f"ghi_{c}"]).cast("double")).alias(f"hi_{c}") for c in cols])
+
+    def bounds(c: str) -> tuple[Column, Column]:
+        in_lo = F.greatest(F.lit(glob[f"glo_{c}"]).cast("double"), F.col(f"olo_{c}"))
+        in_hi = F.least(F.lit(glob[f"ghi_{c}"]).cast("double"), F.col(f"ohi_{c}"))
+        overlap = in_lo <= in_hi
+        lo = F.coalesce(F.col(f"lo_{c}"), F.when(overlap, in_lo).otherwise(F.col(f"olo_{c}")))
+        hi = F.coalesce(F.col(f"hi_{c}"), F.when(overlap, in_hi).otherwise(F.col(f"ohi_{c}")))
+        return lo.alias(f"lo_{c}"), hi.alias(f"hi_{c}")
+
+    ranges = observed.join(stats, keys, "left").select(*keys, *[b for c in cols for b in bounds(c)])
 
     needy = any_null(cols)
-    with_z = df.withColumn("_needy", needy).withColumn("_comp", F.when(F.col("_needy"), comp))
+    with_z = df.join(station_w, keys, "left").withColumn("_needy", needy).withColumn(
+        "_comp", F.when(F.col("_needy"), comp))
     with_z = with_z.withColumns({f"_z{j}": F.when(F.col("_needy"), _normal(seed, keys, j)) for j in range(len(cols))})
     drawn = with_z.withColumns(draw_columns(weights, means, chols, cols, keys, seed))
     joined = drawn.join(ranges, keys, "left")

@@ -32,6 +32,12 @@ CSV_OPTIONS = {
     "dateFormat": DATE_FORMAT,
 }
 
+# Reading: an unquoted empty field (a null when written) comes back as the sentinel and so as null, while a quoted
+# empty field comes back as the empty string. The sentinel (a NUL character) is never a whole cell of its own.
+NULL_SENTINEL = "\u0000"
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue=NULL_SENTINEL, emptyValue="", multiLine="true", mode="FAILFAST",
+                    enforceSchema="false")
+
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write `df` as headed CSV part files in the folder `path` (which must not exist yet)."""
@@ -41,7 +47,7 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by `write_csv` back with the table's schema."""
-    opts = dict(CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST", enforceSchema="false")
+    opts = READ_OPTIONS
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
@@ -70,7 +76,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType,
     fit its column's type fails the whole read."""
     tokens = config.CSV_NA_TOKENS if na_tokens is None else na_tokens
     text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    opts = dict(CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST", enforceSchema="false")
+    opts = READ_OPTIONS
     raw = spark.read.options(**opts).schema(text_schema).csv(path)
     cols = []
     for f in schema.fields:
