@@ -27,6 +27,12 @@ def quantiles(x: Column, ps: list[float], approx: bool = False) -> Column:
     return F.percentile(x, [float(p) for p in ps])
 
 
+def round_decimals(x: Column, digits: int) -> Column:
+    """x rounded to `digits` decimals, half away from zero, in double arithmetic (cheap and code-generated)."""
+    scale = F.lit(10.0 ** digits)
+    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale
+
+
 def _keys(keys: list[str] | None) -> list[str]:
     return list(config.KEYS if keys is None else keys)
 
@@ -76,15 +82,17 @@ def monthly_quantile_bucket(df: DataFrame, col: str = config.TARGET, keys: list[
     Null for a null value or when fewer than 2 distinct edges exist. A bucket number, not a percentile.
     """
     keys = _keys(keys)
-    month = F.month(F.col(config.ORDER))
     digits = config.BUCKET_ROUND_DIGITS
-    edges = F.array_distinct(F.transform(quantiles(F.col(col), config.BUCKET_QUANTILES).over(_part(keys, month)),
-                                         lambda e: F.round(e, digits)))
-    x = F.round(F.col(col), digits)
-    below = F.size(F.filter(F.col("_edges"), lambda e: e < x))
+    # The quantiles are a window aggregate: computed once per group and reusing the station partitioning.
+    month = F.month(F.col(config.ORDER))
+    rows = df.withColumn("_q", quantiles(F.col(col), config.BUCKET_QUANTILES).over(_part(keys, month)))
+    rows = rows.withColumn("_edges", F.array_distinct(F.transform("_q", lambda e: round_decimals(e, digits))))
+    x = round_decimals(F.col(col), digits)
+    # Distinct edges strictly below x: x's 1-based place in the sorted union of the edges and x, minus one.
+    below = F.array_position(F.sort_array(F.array_union(F.col("_edges"), F.array(x))), x).cast("int") - 1
     bucket = F.when(F.col(col).isNull() | (F.size(F.col("_edges")) < 2), F.lit(None).cast("int")).otherwise(
         F.greatest(below - 1, F.lit(0)).cast("int"))
-    return df.withColumn("_edges", edges).withColumn(out_col, bucket).drop("_edges")
+    return rows.withColumn(out_col, bucket).select(*df.columns, out_col)
 
 
 def p95_extreme_flag(df: DataFrame, col: str = config.TARGET, keys: list[str] | None = None,
@@ -106,14 +114,14 @@ def with_iqr_fences(df: DataFrame, cols: list[str], keys: list[str] | None = Non
     keys = _keys(keys)
     w = _part(keys)
     k = F.lit(config.OUTLIER_IQR)
-    out = df
+    # All quartile pairs in one projection, so one window pass computes them together.
+    out = df.select("*", *[quantiles(F.col(c), [0.25, 0.75], approx).over(w).alias(f"_q_{c}") for c in cols])
+    fences = {}
     for c in cols:
-        q = quantiles(F.col(c), [0.25, 0.75], approx).over(w)
         lo, hi = _fence_cols(c)
-        out = out.withColumn(f"_q_{c}", q)
         q25, q75 = F.col(f"_q_{c}").getItem(0), F.col(f"_q_{c}").getItem(1)
-        out = out.withColumn(lo, q25 - k * (q75 - q25)).withColumn(hi, q75 + k * (q75 - q25)).drop(f"_q_{c}")
-    return out
+        fences[lo], fences[hi] = q25 - k * (q75 - q25), q75 + k * (q75 - q25)
+    return out.withColumns(fences).drop(*[f"_q_{c}" for c in cols])
 
 
 def _is_outlier(c: str) -> Column:
@@ -138,21 +146,44 @@ def iqr_outlier_flag(df: DataFrame, cols: list[str], keys: list[str] | None = No
                  F.col(_fence_cols(c)[0]).alias("lower"), F.col(_fence_cols(c)[1]).alias("upper"),
                  _is_outlier(c).alias("flag"))
         for c in cols])
-    flagged = fenced.select(*keys, config.ORDER, F.explode(F.filter(cells, lambda s: s["flag"])).alias("cell"))
+    flagged = fenced.select(*keys, config.ORDER, F.explode(cells).alias("cell")).filter(F.col("cell.flag"))
     return flagged.select(*keys, config.ORDER, "cell.column_name", "cell.value", "cell.lower", "cell.upper")
 
 
-def centred_median(c: str, keys: list[str], order: str, half_width: int = 2) -> Column:
-    """Median of the non-null values in the centred window of 2*half_width+1 rows (fewer at the ends)."""
+def with_centred_medians(df: DataFrame, cols: list[str], keys: list[str], order: str,
+                         half_width: int = 2) -> DataFrame:
+    """Add `_med_c`: the median of the non-null values of c in the centred window of 2*half_width+1 rows (fewer
+    at the ends), for every column c.
+
+    Three projections, each computed once: the neighbours (`lag`/`lead`, one window pass), then each window sorted
+    with the built-in `sort_array` (nulls first, so the n non-null values fill the last n slots), then the mean of
+    the two middle slots (the same slot when n is odd). No lambda functions, so the stage stays code-generated.
+    """
     w = _ordered(keys, order)
-    neighbours = ([F.lag(c, i).over(w) for i in range(half_width, 0, -1)] + [F.col(c)]
-                  + [F.lead(c, i).over(w) for i in range(1, half_width + 1)])
-    vals = F.array_sort(F.array_compact(F.array(*neighbours)))
-    n = F.size(vals)
-    mid = F.floor((n + 1) / 2).cast("int")
-    odd = F.element_at(vals, mid)
-    even = (F.element_at(vals, F.greatest(mid, F.lit(1))) + F.element_at(vals, mid + 1)) / 2
-    return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, odd).otherwise(even)
+    offsets = [o for o in range(-half_width, half_width + 1) if o != 0]
+    slots = 2 * half_width + 1
+
+    def near(c: str, o: int) -> str:
+        return f"_nb{'m' if o < 0 else 'p'}{abs(o)}_{c}"
+
+    out = df.select("*", *[(F.lag(c, -o) if o < 0 else F.lead(c, o)).over(w).alias(near(c, o))
+                           for c in cols for o in offsets])
+    window = {c: [F.col(near(c, o)) for o in offsets if o < 0] + [F.col(c)] + [F.col(near(c, o)) for o in offsets
+                                                                            if o > 0] for c in cols}
+    out = out.select("*", *[F.sort_array(F.array(*window[c])).alias(f"_srt_{c}") for c in cols],
+                     *[sum((v.isNotNull().cast("int") for v in window[c][1:]), window[c][0].isNotNull().cast("int"))
+                       .alias(f"_cnt_{c}") for c in cols])
+    meds = {}
+    for c in cols:
+        n, vals = F.col(f"_cnt_{c}"), F.col(f"_srt_{c}")
+        skip = F.lit(slots) - n
+        lower = skip + F.floor((n + 1) / 2).cast("int")
+        upper = skip + F.floor(n / 2).cast("int") + 1
+        meds[f"_med_{c}"] = F.when(n == 0, F.lit(None).cast("double")).otherwise(
+            (F.element_at(vals, lower) + F.element_at(vals, upper)) / 2)
+    out = out.withColumns(meds)
+    return out.drop(*[near(c, o) for c in cols for o in offsets], *[f"_srt_{c}" for c in cols],
+                    *[f"_cnt_{c}" for c in cols])
 
 
 def median_repair(df: DataFrame, cols: list[str], keys: list[str] | None = None, approx: bool = False) -> DataFrame:
@@ -161,11 +192,10 @@ def median_repair(df: DataFrame, cols: list[str], keys: list[str] | None = None,
     Fences come from the input itself. Repairs never see each other, nulls stay null, other columns are unchanged.
     """
     keys = _keys(keys)
-    fenced = with_iqr_fences(df, cols, keys, approx)
-    repaired = fenced.select(
-        *[(F.when(_is_outlier(c), centred_median(c, keys, config.ORDER)).otherwise(F.col(c)).alias(c)
-           if c in cols else F.col(c)) for c in df.columns])
-    return repaired
+    fenced = with_centred_medians(with_iqr_fences(df, cols, keys, approx), cols, keys, config.ORDER)
+    return fenced.select(
+        *[(F.when(_is_outlier(c), F.col(f"_med_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c))
+          for c in df.columns])
 
 
 # -------------------------------------------------------------------------------------- monthly rain statistics
