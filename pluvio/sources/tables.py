@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pluvio.session import configure
+
 RAW_TABLES = ("weather_stations", "station_reports", "daily_records", "point_requests")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`. Column pruning and filters reach the Parquet scan."""
+    """Read `<data_dir>/<name>.parquet`. Column pruning and filters reach the Parquet scan.
+
+    Reading also applies the session settings the jobs rely on (UTC clock, adaptive execution).
+    """
+    configure(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
