@@ -153,37 +153,13 @@ def iqr_outlier_flag(df: DataFrame, cols: list[str], keys: list[str] | None = No
 def with_centred_medians(df: DataFrame, cols: list[str], keys: list[str], order: str,
                          half_width: int = 2) -> DataFrame:
     """Add `_med_c`: the median of the non-null values of c in the centred window of 2*half_width+1 rows (fewer
-    at the ends), for every column c.
+    at the ends), for every column c; the mean of the middle two when their count is even.
 
-    Three projections, each computed once: the neighbours (`lag`/`lead`, one window pass), then each window sorted
-    with the built-in `sort_array` (nulls first, so the n non-null values fill the last n slots), then the mean of
-    the two middle slots (the same slot when n is odd). No lambda functions, so the stage stays code-generated.
+    The median is the exact 0.5 percentile over a row frame of the date-ordered station window: one window pass
+    for all columns, each frame holding at most 2*half_width+1 values.
     """
-    w = _ordered(keys, order)
-    offsets = [o for o in range(-half_width, half_width + 1) if o != 0]
-    slots = 2 * half_width + 1
-
-    def near(c: str, o: int) -> str:
-        return f"_nb{'m' if o < 0 else 'p'}{abs(o)}_{c}"
-
-    out = df.select("*", *[(F.lag(c, -o) if o < 0 else F.lead(c, o)).over(w).alias(near(c, o))
-                           for c in cols for o in offsets])
-    window = {c: [F.col(near(c, o)) for o in offsets if o < 0] + [F.col(c)] + [F.col(near(c, o)) for o in offsets
-                                                                            if o > 0] for c in cols}
-    out = out.select("*", *[F.sort_array(F.array(*window[c])).alias(f"_srt_{c}") for c in cols],
-                     *[sum((v.isNotNull().cast("int") for v in window[c][1:]), window[c][0].isNotNull().cast("int"))
-                       .alias(f"_cnt_{c}") for c in cols])
-    meds = {}
-    for c in cols:
-        n, vals = F.col(f"_cnt_{c}"), F.col(f"_srt_{c}")
-        skip = F.lit(slots) - n
-        lower = skip + F.floor((n + 1) / 2).cast("int")
-        upper = skip + F.floor(n / 2).cast("int") + 1
-        meds[f"_med_{c}"] = F.when(n == 0, F.lit(None).cast("double")).otherwise(
-            (F.element_at(vals, lower) + F.element_at(vals, upper)) / 2)
-    out = out.withColumns(meds)
-    return out.drop(*[near(c, o) for c in cols for o in offsets], *[f"_srt_{c}" for c in cols],
-                    *[f"_cnt_{c}" for c in cols])
+    frame = _ordered(keys, order).rowsBetween(-half_width, half_width)
+    return df.select("*", *[F.percentile(F.col(c), 0.5).over(frame).alias(f"_med_{c}") for c in cols])
 
 
 def median_repair(df: DataFrame, cols: list[str], keys: list[str] | None = None, approx: bool = False) -> DataFrame:
