@@ -55,6 +55,24 @@ def test_iqr_fences_and_centred_median(spark):
     assert _col(repaired, "T") == [1.0, 2.0, 3.0, None, 4.0, 5.0]
 
 
+def test_centred_median_matches_brute_force(spark):
+    # Two stations with gaps, even-sized windows and short ends, against a plain Python median of each window.
+    values = {1: [5, None, 1, 8, 2, None, None, 7, 3], 2: [None, 4, 9]}
+    df = _series(spark, values[1], col="T").unionByName(_series(spark, values[2], col="T", station=2))
+    out = outliers.with_centred_medians(df, ["T"], ["station_id"], "date")
+    got = [r["_med_T"] for r in out.orderBy("station_id", "date").collect()]
+
+    def median(xs):
+        xs = sorted(x for x in xs if x is not None)
+        if not xs:
+            return None
+        mid = len(xs) // 2
+        return float(xs[mid]) if len(xs) % 2 else (xs[mid - 1] + xs[mid]) / 2
+
+    expected = [median(vs[max(0, i - 2):i + 3]) for st in (1, 2) for vs in [values[st]] for i in range(len(vs))]
+    assert got == expected
+
+
 def test_quantile_bucket(spark):
     df = outliers.monthly_quantile_bucket(_series(spark, [0, 0, 0, 1, 2, 10, None]))
     assert _col(df, "rainfall_percentile") == [0, 0, 0, 19, 39, 59, None]
