@@ -4,8 +4,9 @@ Both files arrive dirty: day texts in several forms or not parseable, rows of un
 and revisions of the same key fetched later. Ingestion tags each row with the first reason that rejects it,
 keeps the usable rows, and reduces every key to its latest version.
 
-Scale notes: the station check is one left join against the station list (a small dimension that the planner
-broadcasts when its statistics allow, and sort-merges with adaptive skew splitting otherwise). Deduplication is a
+Scale notes: the station check is one left join against the station list. The list is broadcast when its counted
+size is within a bound; beyond it the join is a salted sort-merge join, so that a station with very many rows
+spreads over many tasks and the deduplication after it still shuffles on its own full key. Deduplication is a
 `groupBy` whose `max(struct(...))` and `count` are combined map-side before the shuffle, so even a key with a huge
 number of copies reaches the reducer as one partial row per input partition.
 """
@@ -33,14 +34,34 @@ def parse_reports(raw: DataFrame) -> DataFrame:
     return raw.withColumn("obs_time", parse_report_time(F.col("date")))
 
 
+# Station lists up to this many ids are broadcast (about 16 bytes per id in the join's hash table).
+BROADCAST_STATION_LIMIT = 2_000_000
+# Copies of each station id in the salted join used for larger station lists.
+STATION_SALTS = 32
+
+
 def known_station_ids(stations: DataFrame) -> DataFrame:
     """Station keys with a marker column; station_id is unique in the station list."""
     return stations.select("station_id", F.lit(True).alias("_known"))
 
 
-def tag_rejections(parsed: DataFrame, stations: DataFrame, text_col: str, parsed_col: str) -> DataFrame:
+def with_station_marker(rows: DataFrame, stations: DataFrame,
+                        broadcast_limit: int = BROADCAST_STATION_LIMIT) -> DataFrame:
+    """Left join of `rows` with the known station ids, adding `_known` (true, or null for an unknown station)."""
+    known = known_station_ids(stations)
+    if known.count() <= broadcast_limit:
+        return rows.join(F.broadcast(known), "station_id", "left")
+    # Each row takes a salt from its position in the input (so even identical copies spread), and each station id
+    # is repeated once per salt. The join's output is then partitioned by (station, salt), not by station alone.
+    salted = known.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STATION_SALTS - 1))))
+    spread = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(STATION_SALTS)).cast("int"))
+    return spread.join(salted, ["station_id", "_salt"], "left").drop("_salt")
+
+
+def tag_rejections(parsed: DataFrame, stations: DataFrame, text_col: str, parsed_col: str,
+                   broadcast_limit: int = BROADCAST_STATION_LIMIT) -> DataFrame:
     """Add `reason`: the first of null_date, bad_date, unknown_station that applies, or null for a usable row."""
-    tagged = parsed.join(known_station_ids(stations), "station_id", "left")
+    tagged = with_station_marker(parsed, stations, broadcast_limit)
     reason = (
         F.when(F.col(text_col).isNull(), F.lit(REASON_NULL))
         .when(F.col(parsed_col).isNull(), F.lit(REASON_BAD))

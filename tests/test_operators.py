@@ -240,3 +240,16 @@ def test_sequence_count_matches_rows(spark):
     assert sequences.training_sequences(df, ["prcp"], length=length).count() == n - length
     assert math.isclose(sequences.training_sequences(df, ["prcp"], length=length)
                         .orderBy("label_date").first()["label"], float(length))
+
+
+def test_salted_station_check_matches_broadcast(spark, odd_dir):
+    # Forcing the large-station-list path (no broadcast) must tag every row exactly as the broadcast path does.
+    from pluvio.sources import tables
+    daily, stations = tables.daily_records(spark, odd_dir), tables.stations(spark, odd_dir)
+    reports = tables.station_reports(spark, odd_dir)
+    for parsed, text, col in ((ingest.parse_daily(daily), "time", "date"),
+                              (ingest.parse_reports(reports), "date", "obs_time")):
+        wide = ingest.tag_rejections(parsed, stations, text, col)
+        salted = ingest.tag_rejections(parsed, stations, text, col, broadcast_limit=0)
+        assert wide.count() == salted.count() == parsed.count()
+        assert wide.exceptAll(salted).count() == 0 and salted.exceptAll(wide).count() == 0
