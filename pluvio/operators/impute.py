@@ -3,8 +3,10 @@
 Donor fill keeps the contract "fill gaps with a draw from the joint distribution of complete rows": each
 incomplete row takes every missing cell from one real complete row of its station, so filled rows stay
 physically consistent. The donor is chosen by a hash of (seed, station, date) modulo the station's donor count,
-which is repeatable under any partitioning. Donors are numbered by a window over the station-partitioned series,
-and the pick is an equi-join on (station, donor number) that reuses that partitioning.
+which is repeatable under any partitioning. One date-ordered window over the station-partitioned series numbers the
+donors and counts them; a second window over (station, donor number) hands each incomplete row its donor's values.
+Both reuse the station partitioning and read the input once: there is no self-join, so upstream stages are not
+computed twice.
 """
 
 from __future__ import annotations
@@ -38,20 +40,23 @@ def donor_fill(df: DataFrame, cols: list[str], keys: list[str] | None = None, se
     Observed cells never change, complete rows come back unchanged, and stations without donors keep their gaps.
     """
     keys = _keys(keys)
-    order = config.ORDER
-    station = Window.partitionBy(*keys)
+    dated = Window.partitionBy(*keys).orderBy(config.ORDER)
     complete = ~any_null(cols)
-    tagged = df.withColumn("_complete", complete).withColumn(
-        "_n_donors", F.count_if(F.col("_complete")).over(station))
-    donors = (tagged.filter(F.col("_complete"))
-              .withColumn("_donor", (F.row_number().over(station.orderBy(order)) - 1).cast("bigint"))
-              .select(*keys, "_donor", *[F.col(c).alias(f"_d_{c}") for c in cols]))
-    pick = F.when(~F.col("_complete") & (F.col("_n_donors") > 0),
-                  F.pmod(row_hash(seed, keys), F.col("_n_donors")))
-    needy = tagged.withColumn("_donor", pick.cast("bigint"))
-    joined = needy.join(donors, keys + ["_donor"], "left")
-    filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_d_{c}")) for c in cols})
-    return filled.select(*df.columns)
+    tagged = df.withColumn("_complete", complete).withColumns({
+        "_n_donors": F.count_if(F.col("_complete")).over(
+            dated.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "_seen": F.count_if(F.col("_complete")).over(dated.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    })
+    # A complete row's key is its donor number (0-based, by date); an incomplete row's key is the donor it picks.
+    pick = F.when(F.col("_n_donors") > 0, F.pmod(row_hash(seed, keys), F.col("_n_donors")))
+    keyed = tagged.withColumn("_donor", F.when(F.col("_complete"), F.col("_seen") - 1).otherwise(pick).cast("bigint"))
+    # Each (station, key) group holds exactly one donor and the rows that picked it; rows without a donor share a
+    # null key with no complete row. The window reuses the station partitioning, so no join and no new shuffle.
+    group = Window.partitionBy(*[F.col(k) for k in keys], F.col("_donor"))
+    values = F.first(F.when(F.col("_complete"), F.struct(*[F.col(c) for c in cols])), ignorenulls=True).over(group)
+    with_donor = keyed.withColumn("_d", values)
+    return with_donor.select(*[F.coalesce(F.col(c), F.col(f"_d.{c}")).alias(c) if c in cols else F.col(c)
+                               for c in df.columns])
 
 
 def remaining_gaps(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
