@@ -39,14 +39,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder(dict):
-    """Ids by pre-token. Kept for a task; emptied when it holds a million, which costs time only."""
+    """Ids by pre-token. Kept for a task; emptied when it holds 200,000, which costs time only."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.bpe = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, pre_token: str) -> list[int]:
-        if len(self) > 1_000_000:
+        if len(self) >= 200_000:
             self.clear()
         ids = self[pre_token] = self.bpe.encode_ordinary(pre_token)
         return ids
@@ -65,12 +65,13 @@ def overlapping_chunks(text: str, size: int) -> Iterator[tuple[int, str]]:
 
 
 def stitch(chunks: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The ids of a text from its chunks in order: begin, starts of pre-tokens, ids for each, all ids."""
+    """The ids of a text from its chunks in order: begin, length of each pre-token, ids for each, all ids."""
+    chunks = [(begin + np.cumsum([0, *lengths[:-1]]), counts, ids) for begin, lengths, counts, ids in chunks]
     begins = [0]
-    for (_, starts, _, _), (_, following, _, _) in zip(chunks, chunks[1:]):
+    for (starts, _, _), (following, _, _) in zip(chunks, chunks[1:]):
         begins.append(int(np.intersect1d(starts, following)[0]))
     out = []
-    for (_, starts, counts, ids), lo, hi in zip(chunks, begins, [*begins[1:], None]):
+    for (starts, counts, ids), lo, hi in zip(chunks, begins, [*begins[1:], None]):
         ends = np.concatenate([[0], np.cumsum(counts)])
         last = len(starts) if hi is None else np.searchsorted(starts, hi)
         out.append(ids[ends[np.searchsorted(starts, lo)]:ends[last]])
@@ -101,21 +102,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], chunk: int = CHUNK) -> Data
             for doc_id, of, begin, text in batch.itertuples(index=False):
                 found = SPLIT.findall(text)
                 ids = [encoder[t] for t in found]
-                starts = np.cumsum([begin, *map(len, found[:-1])])
-                rows.append((doc_id, of, begin, starts, np.array([len(i) for i in ids]), np.array(list(chain(*ids)))))
-            yield pd.DataFrame(rows, columns=["doc_id", "of", "begin", "starts", "counts", "ids"])
+                rows.append((doc_id, of, begin, [len(t) for t in found], [len(i) for i in ids], list(chain(*ids))))
+            yield pd.DataFrame(rows, columns=["doc_id", "of", "begin", "lengths", "counts", "ids"])
 
     def whole(parts: pd.DataFrame) -> pd.DataFrame:
         copies = int((parts["begin"] == 0).sum())  # of a document that the table holds repeatedly
         parts = parts.drop_duplicates("begin").sort_values("begin")
-        ids = stitch(list(parts[["begin", "starts", "counts", "ids"]].itertuples(index=False, name=None)))
+        ids = stitch(list(parts[["begin", "lengths", "counts", "ids"]].itertuples(index=False, name=None)))
         return pd.DataFrame({"doc_id": parts["doc_id"].iat[0], "ids": [ids] * copies})
 
     long = F.length("text") > chunk
     key = "doc_id long, of long, begin long"
     stitched = (texts.filter(long).withColumn("of", F.xxhash64("text")).mapInPandas(cut, f"{key}, text string")
                 .repartition("doc_id", "begin")
-                .mapInPandas(pre_tokens, f"{key}, starts array<long>, counts array<int>, ids array<int>")
+                .mapInPandas(pre_tokens, f"{key}, lengths array<int>, counts array<int>, ids array<int>")
                 .groupBy("doc_id", "of").applyInPandas(whole, "doc_id long, ids array<int>"))
     return texts.filter(~long).select("doc_id", ids_of("text").alias("ids")).union(stitched)
 
