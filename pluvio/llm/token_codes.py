@@ -66,7 +66,7 @@ def token_at(levels, place: int) -> int:
 
 
 class WordEncoder(dict):
-    """Ids by word, for tokenizers that never join text across a space or line end; emptied at a million entries."""
+    """Ids by word, for tokenizers that never join text across a space or line end; emptied at 200,000 entries."""
 
     def __init__(self, definition: str):
         super().__init__()
@@ -75,7 +75,7 @@ class WordEncoder(dict):
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = list(set(chain.from_iterable(split)).difference(self))
-        if len(self) + len(new) > 1_000_000:
+        if len(self) + len(new) > 200_000:
             self.clear()
             new = list(set(chain.from_iterable(split)))
         self.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
