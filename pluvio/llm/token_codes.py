@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pluvio.llm.common import keep, text_of
 
@@ -65,22 +68,61 @@ def token_at(levels, place: int) -> int:
     return token
 
 
+class ByteLetters(dict):
+    """The letters that byte-level BPE writes for a character's bytes."""
+
+    def __missing__(self, code: int) -> str:
+        letters = self[code] = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))[0][0]
+        return letters
+
+
 class WordEncoder(dict):
-    """Ids by word, for tokenizers that never join text across a space or line end; emptied at 200,000 entries."""
+    """Ids (as bytes) by word, for byte-level tokenizers that put texts in NFC and lower case, drop white space and
+    take a run of letters as one piece.
+
+    Such runs, nearly all that texts hold, go to the tokenizer's BPE model directly; other words pass through all its
+    steps. Emptied at 600,000 entries, which costs time only.
+    """
 
     def __init__(self, definition: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.letters = Tokenizer.from_str(definition), ByteLetters()
+        self.model = self.tokenizer.model
+
+    def add(self, words: set[str]) -> None:
+        parts, others = {}, set()
+        for word in words:
+            stem, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha() else (word, "")
+            lower = stem.lower()
+            # The capital sigma has two lower cases; which one, only the tokenizer tells.
+            if stem.isalpha() and lower.isalpha() and "Σ" not in stem and is_normalized("NFC", stem):
+                if lower not in self:
+                    tokens = self.model.tokenize(lower.translate(self.letters))
+                    self[lower] = np.array([t.id for t in tokens], np.uint32).tobytes()
+                stem = lower
+            else:
+                others.add(stem)
+            others.add(mark)
+            parts[word] = (stem, mark)
+        new = [w for w in others if w not in self]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new, found))
+        self.update((word, self[stem] + self[mark]) for word, (stem, mark) in parts.items())
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self))
-        if len(self) + len(new) > 200_000:
+        words = set(chain.from_iterable(split))
+        if len(self) + len(words) > 600_000:
             self.clear()
-            new = list(set(chain.from_iterable(split)))
-        self.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        for words in split:
-            yield np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.uint32)
+        self.add(words.difference(self))
+        for text_words in split:
+            yield np.frombuffer(b"".join(map(self.__getitem__, text_words)), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(definition)
 
 
 def write_tokens(docs: DataFrame, definition: str, end_id: int = 1, segment: int = 1_000_000) -> DataFrame:
@@ -91,7 +133,7 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int = 1, segment: int
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, number = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = encoder_for(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 
         def row() -> pd.DataFrame:
