@@ -7,13 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock, adaptive execution with skew-join splitting and partition
-# coalescing. They are applied by `configure`, which never overrides a value the cluster already set.
+# coalescing, and small batches for Python tasks, whose rows can hold long texts. `configure` always sets the clock,
+# and the others only where the cluster has no value of its own.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
