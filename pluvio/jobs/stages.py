@@ -32,7 +32,8 @@ def stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report(features: DataFrame, samples: DataFrame, channels: int, imputed: DataFrame) -> DataFrame:
     """The run report as (section, metric, value) rows: shapes, numeric features, rain summary, extreme count
-    and remaining gaps. Every number is an aggregate of the stored outputs."""
+    and the gaps that imputation left. Every number is an aggregate of the stored outputs; the quartiles of rain are
+    approximate, as they span all stations."""
     numeric = profile.numeric_columns(features)
 
     def cells(df: DataFrame, items: list[tuple[str, str, object]]) -> DataFrame:
@@ -49,7 +50,7 @@ def report(features: DataFrame, samples: DataFrame, channels: int, imputed: Data
     feats = features.sparkSession.createDataFrame(
         [("numeric_feature", c, float(i + 1)) for i, c in enumerate(numeric)], "section string, metric string, value double")
     x = F.col(config.TARGET)
-    q = F.percentile(x, [0.25, 0.5, 0.75])
+    q = F.percentile_approx(x, [0.25, 0.5, 0.75])
     rain = features.agg(F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
                         F.min(x).alias("min"), q.getItem(0).alias("q25"), q.getItem(1).alias("q50"),
                         q.getItem(2).alias("q75"), F.max(x).alias("max"))
@@ -57,7 +58,7 @@ def report(features: DataFrame, samples: DataFrame, channels: int, imputed: Data
         F.lit("rain_summary").alias("section"), "metric", F.col("value").cast("double"))
     extremes = imputed.agg(F.count_if(F.col("is_extreme_rainfall")).cast("double").alias("value")).select(
         F.lit("rain_summary").alias("section"), F.lit("extreme_rainfall_rows").alias("metric"), "value")
-    gaps = profile.missing_profile(features, [c for c in features.columns]).select(
+    gaps = profile.missing_profile(imputed, imputed.columns).select(
         F.lit("remaining_gaps").alias("section"), F.col("column_name").alias("metric"),
         F.col("missing_count").cast("double").alias("value")).filter(F.col("value") > 0)
     return shape.unionByName(seq).unionByName(feats).unionByName(rain).unionByName(extremes).unionByName(gaps)

@@ -129,11 +129,13 @@ def abs_pearson(x: Column, y: Column, over: Window | None = None) -> Column:
 
     Built from regression sums so a constant column gives null instead of a division error. Without `over` it
     is an aggregate for `groupBy`; with `over` each sum is a window aggregate."""
-    sums = [F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)]
+    # Sums of a constant column can differ from zero by rounding; its smallest and largest value cannot differ.
+    px, py = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    sums = [F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x), F.min(px), F.max(px), F.min(py), F.max(py)]
     if over is not None:
         sums = [s.over(over) for s in sums]
-    sxy, sxx, syy = sums
-    return F.abs(F.try_divide(sxy, F.sqrt(sxx * syy)))
+    sxy, sxx, syy, x_lo, x_hi, y_lo, y_hi = sums
+    return F.when((x_lo < x_hi) & (y_lo < y_hi), F.abs(F.try_divide(sxy, F.sqrt(sxx * syy))))
 
 
 def target_correlation(df: DataFrame, features: list[str], target: str = config.TARGET,

@@ -1,9 +1,9 @@
 """Upsert of keyed rows into a stored table, keeping the latest version of each key.
 
-The stored table is Parquet partitioned by `_bucket`, a hash of the series key. Merging a batch reads only the
-buckets the batch touches (partition pruning), takes the latest version per key over old and new rows, and
-replaces just those buckets (dynamic partition overwrite). "Latest version" is a maximum under a total order,
-so applying a batch twice, or splitting the input into batches differently, leaves the same table.
+Each batch is stored in a folder of its own, named by its number, and no other batch's files are touched. Readers take
+the latest version of each key over all batches. So a merge that stops halfway loses nothing: the restarted job writes
+the same folder again. "Latest version" is a maximum under a total order, so neither the order of the batches nor a
+batch that is applied twice changes the table.
 """
 
 from __future__ import annotations
@@ -13,41 +13,31 @@ from pyspark.sql import functions as F
 
 from pluvio.operators.ingest import latest_versions
 
-BUCKETS = 16
 
+def store_batch(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Write the rows of one batch, replacing only what an earlier attempt at the same batch left."""
+    rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-def bucket_of(cols: list[str], buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
+def merge_latest(batch: DataFrame, target: str, batch_id: int, keys: list[str], order: list[str],
+                 payload: list[str]) -> None:
+    """Add `batch` (keys + payload) to the table at `target`; what is written doesn't grow with the table."""
+    store_batch(latest_versions(batch.select(*keys, *payload), keys, order, payload, count_col=None), target, batch_id)
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once a merge has committed: dynamic partition overwrite creates the folder only at job commit."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
 
+def read_latest(spark: SparkSession, target: str, keys: list[str], order: list[str], payload: list[str],
+                only: DataFrame | None = None) -> DataFrame:
+    """The latest version of each key; of the stations in `only`, if given."""
+    rows = spark.read.parquet(target)
+    rows = rows if only is None else rows.join(only, "station_id", "left_semi")
+    return latest_versions(rows.select(*keys, *payload), keys, order, payload, count_col=None).select(*keys, *payload)
 
-def merge_latest(batch: DataFrame, target_path: str, keys: list[str], order: list[str], payload: list[str],
-                 bucket_keys: list[str] | None = None, buckets: int = BUCKETS) -> None:
-    """Merge `batch` (keys + payload) into the stored table at `target_path`, creating it when absent."""
-    spark = batch.sparkSession
-    bucket_keys = bucket_keys or keys[:1]
-    new = batch.select(*keys, *payload).withColumn("_bucket", bucket_of(bucket_keys, buckets))
-    if table_exists(spark, target_path):
-        touched = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        old = spark.read.parquet(target_path).filter(F.col("_bucket").isin(touched)).select(
-            *keys, *payload, "_bucket")
-        combined = old.unionByName(new)
-    else:
-        combined = new
-    merged = latest_versions(combined, keys + ["_bucket"], order, payload, count_col=None)
-    # Dynamic overwrite stages the new bucket files and swaps them in at job commit, after every read of the
-    # old files has finished.
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(target_path))
+
+def read_derived(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+    """Rows that each batch derived anew for all of its stations: of each station, those of its last batch."""
+    rows = spark.read.parquet(target)
+    last = rows.groupBy("station_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["station_id", "batch_id"]).select(*columns)
 
 
 def arrival_slices(df: DataFrame, time_col: str, n: int) -> list:
@@ -67,7 +57,3 @@ def arrival_slices(df: DataFrame, time_col: str, n: int) -> list:
             cond = cond & (micros <= F.lit(hi))
         slices.append(cond)
     return slices
-
-
-def read_target(spark: SparkSession, target_path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target_path).select(*columns)

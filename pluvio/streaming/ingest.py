@@ -42,14 +42,13 @@ def _write_quarantine(rejected: DataFrame, quarantine: str, batch_id: int) -> No
     rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
 
-def merge_daily_batch(batch: DataFrame, stations: DataFrame, target: str, quarantine: str, batch_id: int) -> DataFrame:
-    """Validate one batch of daily rows, quarantine the rejects and merge the rest; returns the usable rows."""
+def merge_daily_batch(batch: DataFrame, stations: DataFrame, target: str, quarantine: str, batch_id: int) -> None:
+    """Validate one batch of daily rows, quarantine the rejects and merge the rest."""
     tagged = ingest.tagged_daily(batch, stations).persist()
     try:
         _write_quarantine(tagged.filter(F.col("reason").isNotNull()).drop("date"), quarantine, batch_id)
         usable = tagged.filter(F.col("reason").isNull()).drop("reason")
-        upsert.merge_latest(usable, target, DAILY_KEYS, ingest.DAILY_ORDER, config.DAILY_COLUMNS)
-        return usable.select(*DAILY_KEYS)
+        upsert.merge_latest(usable, target, batch_id, DAILY_KEYS, ingest.DAILY_ORDER, config.DAILY_COLUMNS)
     finally:
         tagged.unpersist()
 
@@ -63,7 +62,7 @@ def merge_report_batch(batch: DataFrame, stations: DataFrame, target: str, quara
         usable = tagged.filter(F.col("reason").isNull()).drop("reason")
         if midnight_only:
             usable = usable.filter(is_midnight_text(F.col("date")))
-        upsert.merge_latest(usable, target, REPORT_KEYS, ingest.REPORT_ORDER, REPORT_PAYLOAD + ["date"])
+        upsert.merge_latest(usable, target, batch_id, REPORT_KEYS, ingest.REPORT_ORDER, REPORT_PAYLOAD + ["date"])
     finally:
         tagged.unpersist()
 
@@ -94,28 +93,30 @@ def report_ingest_handler(stations: DataFrame, target: str, quarantine: str) ->
     return handle
 
 
+def current_daily(spark: SparkSession, target: str, only: DataFrame | None = None) -> DataFrame:
+    return upsert.read_latest(spark, target, DAILY_KEYS, ingest.DAILY_ORDER, config.DAILY_COLUMNS, only)
+
+
+def current_reports(spark: SparkSession, target: str, only: DataFrame | None = None) -> DataFrame:
+    return upsert.read_latest(spark, target, REPORT_KEYS, ingest.REPORT_ORDER, REPORT_PAYLOAD + ["date"], only)
+
+
 def streaks_handler(stations: DataFrame, daily_target: str, streaks_target: str,
                     quarantine: str) -> Callable[[DataFrame, int], None]:
-    """Merge the batch, then recompute wet and dry streaks of every station in the buckets it touched."""
+    """Merge the batch, then recompute wet and dry streaks of the stations in it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = merge_daily_batch(batch, stations, daily_target, quarantine, batch_id)
-        buckets = [r["_b"] for r in touched.select(upsert.bucket_of(["station_id"]).alias("_b")).distinct().collect()]
-        if not buckets:
-            return
-        days = (spark.read.parquet(daily_target).filter(F.col("_bucket").isin(buckets))
-                .select("station_id", "date", "prcp", "_bucket"))
-        streaks = outliers.rain_streaks(days.repartition("station_id"))
-        (streaks.select("station_id", "date", "prcp", "continuous_rain_days", "continuous_dry_days", "_bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket")
-         .parquet(streaks_target))
+        merge_daily_batch(batch, stations, daily_target, quarantine, batch_id)
+        days = current_daily(batch.sparkSession, daily_target, batch.select("station_id").distinct())
+        streaks = outliers.rain_streaks(days.select("station_id", "date", "prcp").repartition("station_id"))
+        upsert.store_batch(streaks.select("station_id", "date", "prcp", "continuous_rain_days", "continuous_dry_days"),
+                           streaks_target, batch_id)
     return handle
 
 
 def station_day_handler(stations: DataFrame, reports_target: str, daily_target: str, joined_target: str,
                         quarantine: str) -> Callable[[DataFrame, int], None]:
-    """One handler for the union of both streams: merge each side, then rebuild the joined rows of the touched
-    buckets from both stored sides (both bucketed by station, so bucket b joins only bucket b)."""
+    """One handler for the union of both streams: merge each side, then rebuild the joined rows of the stations in
+    the batch from both stored sides."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         reports = batch.filter(F.col("_stream") == "reports").select(*batch.columns).drop("_stream", "time", *[
@@ -124,17 +125,12 @@ def station_day_handler(stations: DataFrame, reports_target: str, daily_target:
             "station_id", "time", *config.DAILY_COLUMNS)
         merge_report_batch(reports, stations, reports_target, f"{quarantine}/reports", batch_id, midnight_only=True)
         merge_daily_batch(daily, stations, daily_target, f"{quarantine}/daily", batch_id)
-        buckets = [r["_b"] for r in batch.select(upsert.bucket_of(["station_id"]).alias("_b")).distinct().collect()]
-        if not buckets or not (upsert.table_exists(spark, reports_target) and upsert.table_exists(spark, daily_target)):
-            return
-        r = (spark.read.parquet(reports_target).filter(F.col("_bucket").isin(buckets))
-             .select("station_id", F.to_date("obs_time").alias("date"), *config.REPORT_MEASURES, "_bucket"))
-        d = (spark.read.parquet(daily_target).filter(F.col("_bucket").isin(buckets))
-             .select("station_id", "date", *config.DAILY_MEASURES))
-        joined = r.join(d, ["station_id", "date"], "inner").select(
-            "station_id", "date", *config.SERIES_MEASURES, "_bucket")
-        (joined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket")
-         .parquet(joined_target))
+        touched = batch.select("station_id").distinct()
+        r = current_reports(spark, reports_target, touched).select(
+            "station_id", F.to_date("obs_time").alias("date"), *config.REPORT_MEASURES)
+        d = current_daily(spark, daily_target, touched).select("station_id", "date", *config.DAILY_MEASURES)
+        upsert.store_batch(r.join(d, ["station_id", "date"]).select("station_id", "date", *config.SERIES_MEASURES),
+                           joined_target, batch_id)
     return handle
 
 

@@ -163,12 +163,41 @@ def test_upsert_order_and_replay_do_not_matter(spark, sf_small):
     a, b, c = usable.randomSplit([0.3, 0.3, 0.4], seed=5)
     out = run_folder(spark, "upsert_test")
     cols = config.DAILY_COLUMNS
-    for part in (c, a, b, a):
-        upsert.merge_latest(part, f"{out}/t", KEY, ingest_ops.DAILY_ORDER, cols)
-    got = spark.read.parquet(f"{out}/t").select(*KEY, *cols)
+    for i, part in enumerate((c, a, b, a)):
+        upsert.merge_latest(part, f"{out}/t", i, KEY, ingest_ops.DAILY_ORDER, cols)
+    got = upsert.read_latest(spark, f"{out}/t", KEY, ingest_ops.DAILY_ORDER, cols)
     assert_same_rows(got, duckdb_rows(sf_small, CLEAN_DAILY_RECORDS).drop(columns=["versions"]))
 
 
+def test_a_merge_that_stops_halfway_loses_no_key(spark):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id AS station_id", "1 AS day", "id * 10 AS value", "2 AS seen")
+    out = f"{run_folder(spark, 'stopped_merge')}/t"
+    args = (["station_id", "day"], ["seen"], ["value", "seen"])
+    upsert.merge_latest(rows.filter("station_id < 300"), out, 0, *args)
+    stops = rows.withColumn("value", F.when(F.col("station_id") == 399, F.raise_error(F.lit("stopped"))).otherwise(1))
+    with pytest.raises(Exception, match="stopped"):
+        upsert.merge_latest(stops, out, 1, *args)
+    assert upsert.read_latest(spark, out, *args).count() == 300
+    upsert.merge_latest(rows.filter("station_id >= 290"), out, 1, *args)
+    assert {(r.station_id, r.value) for r in upsert.read_latest(spark, out, *args).collect()} == {
+        (i, 10 * i) for i in range(400)}
+    # What a batch writes doesn't grow with the table.
+    assert spark.read.parquet(out).filter("batch_id = 1").count() == 110
+
+
+def test_a_constant_column_has_no_correlation(spark):
+    from pluvio.operators.features import target_correlation
+    rows = spark.range(0, 997, 1, 7).selectExpr("1 AS station_id", "1013.7D AS pres", "rand(3) AS prcp")
+    assert target_correlation(rows, ["pres"], "prcp", ["station_id"]).first()["correlation"] is None
+
+
+def test_reading_a_table_keeps_the_overwrite_mode(spark, sf_small):
+    from pluvio.sources import tables
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    tables.stations(spark, sf_small)
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
 def test_minmax_inverse_law(spark, sf_small):
     back = features.minmax_inverse(spark, sf_small)
     from pluvio.jobs import inputs
