@@ -65,12 +65,15 @@ def made_up_findings(docs: DataFrame, most: int = 2000) -> DataFrame:
     """text and label: strings made up for training, each between words of the corpus.
 
     Each of at most `most` documents (the first by a hash) lends ten words to every kind of secret and of look-alike.
+    Some plain words do so too, for a corpus without texts.
     """
     ids = docs.filter(F.length("text") > 0).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     words = F.filter(F.split("text", GAP), lambda w: F.length(w).between(1, 15))
     some = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.size("w") - 10)).cast("int") + 1
     context = docs.join(ids, "doc_id").select("doc_id", words.alias("w")).select("doc_id", F.slice("w", some, 10)
                                                                                 .alias("w")).filter(F.size("w") > 3)
+    plain_words = F.array(*map(F.lit, "some plain words that stand around it in any text".split()))
+    context = context.union(docs.sparkSession.range(1).select("id", plain_words))
     hexadecimal = lambda salt, n=64: F.substring(F.sha2(F.concat(F.lit(salt), F.col("doc_id").cast("string")), 256), 1, n)
     mixed = lambda salt, n: F.substring(F.regexp_replace(F.base64(F.unhex(hexadecimal(salt))), "[+/=]", "x"), 1, n)
     plain = F.regexp_replace(F.array_join(F.slice("w", 1, 4), ""), "[^A-Za-z]", "")
