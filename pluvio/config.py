@@ -4,8 +4,6 @@ from __future__ import annotations
 
 # Measurements carried by the sub-daily station file.
 REPORT_MEASURES = ["T", "Po", "P", "U", "ff10", "Td", "Ff", "VV"]
-# Text columns of the station file, kept verbatim.
-REPORT_TEXT = ["DD", "N", "RRR"]
 # Every payload column of a cleaned station report, in file order.
 REPORT_COLUMNS = ["T", "Po", "P", "U", "ff10", "Td", "Ff", "DD", "N", "VV", "RRR", "tR", "source", "received_at"]
 
@@ -29,11 +27,6 @@ SEQUENCE_LENGTH = 14
 LOADER_MISSING_THRESHOLD = 0.4
 CLEANING_MISSING_PERCENT = 30.0
 
-# Accepted text forms of the daily file's day column (Spark datetime patterns).
-DAILY_DAY_FORMS = ["yyyy-MM-dd", "yyyy/MM/dd", "yyyy-MM-dd 00:00:00"]
-# Accepted text forms of the station file's local observation time.
-REPORT_TIME_FORMS = ["dd.MM.yyyy HH:mm", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"]
-
 # Cell texts that a CSV scan treats as missing (the default missing-value markers of pandas' CSV reader).
 CSV_NA_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",

@@ -54,11 +54,6 @@ def is_midnight_text(text: Column) -> Column:
     return t.endswith(" 00:00") | t.endswith(" 00:00:00") | (F.length(t) == 10)
 
 
-def is_midnight(ts: Column) -> Column:
-    """True when a timestamp falls exactly on 00:00:00."""
-    return F.date_trunc("day", ts) == ts
-
-
 def day_start(day: Column) -> Column:
     """A DATE as TIMESTAMP_NTZ at 00:00."""
     return day.cast("timestamp_ntz")

@@ -33,11 +33,6 @@ def positive_sign(x: Column) -> Column:
     return F.when(x > 0, F.lit(1)).otherwise(F.lit(-1))
 
 
-def flag_int(cond: Column) -> Column:
-    """1 when the condition holds, 0 when it is false or null."""
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
 def null_count(cols: list[str]) -> Column:
     """Number of null cells among the columns, as INT."""
     if not cols:

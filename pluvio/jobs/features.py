@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pluvio import config
 from pluvio.jobs import inputs
@@ -80,9 +81,15 @@ def correlation_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*KEYS_DATE, *[f"{f}_weighted" for f in others], "temp_humidity_comb", "pressure_wind_comb")
 
 
-def _scale(spark: SparkSession, data_dir: str, period: tuple | None, job: str) -> DataFrame:
-    s = _series(spark, data_dir).select(*KEYS_DATE, *KEY_FEATURES)
+def _stored_key_features(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
+    """The key features, stored as they are read twice (for the ranges, then to scale), and the job's folder."""
     out = run_folder(spark, job)
+    s = inputs.station_day_series(spark, data_dir, partitioned=False).select(*KEYS_DATE, *KEY_FEATURES)
+    return stored.materialize(s, f"{out}/series"), out
+
+
+def _scale(spark: SparkSession, data_dir: str, period: tuple | None, job: str) -> DataFrame:
+    s, out = _stored_key_features(spark, data_dir, job)
     stats = stored.materialize(scaling.fit_minmax(s, KEY_FEATURES, period=period), f"{out}/ranges")
     return scaling.apply_minmax(s, stats, KEY_FEATURES)
 
@@ -94,11 +101,10 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled key features mapped back to units from the stored per-station ranges."""
-    s = _series(spark, data_dir).select(*KEYS_DATE, *KEY_FEATURES)
-    out = run_folder(spark, "minmax_inverse")
+    s, out = _stored_key_features(spark, data_dir, "minmax_inverse")
     stats = stored.materialize(scaling.fit_minmax(s, KEY_FEATURES), f"{out}/ranges")
     scaled = stored.materialize(scaling.apply_minmax(s, stats, KEY_FEATURES), f"{out}/scaled")
-    return scaling.invert_minmax(by_station(scaled), stats, KEY_FEATURES)
+    return scaling.invert_minmax(scaled, stats, KEY_FEATURES)
 
 
 # The default training period of the period-fitted scaling job.
@@ -118,9 +124,14 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_tables(spark: SparkSession, data_dir: str, job: str, compat: bool = False) -> dict[str, DataFrame]:
-    """Run load, outliers (compat only), imputation and features, storing each stage and continuing from it."""
-    out = run_folder(spark, job)
-    series = stored.materialize(inputs.station_day_series(spark, data_dir, partitioned=False), f"{out}/series")
+    """The prepared tables of the station-day series, under a fresh folder of the job."""
+    return prepare(inputs.station_day_series(spark, data_dir, partitioned=False), run_folder(spark, job), compat)
+
+
+def prepare(series: DataFrame, out: str, compat: bool = False) -> dict[str, DataFrame]:
+    """Run load, outliers (compat only), imputation and features, storing each stage in the folder `out` and continuing
+    from it."""
+    series = stored.materialize(series, f"{out}/series")
     loaded, dropped = stages.load(series)
     loaded = stored.materialize(loaded, f"{out}/loaded")
     tables = {"series": series, "loaded": loaded}
@@ -149,9 +160,11 @@ def engineer_features_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channels of the training sequences in order, from the feature table's columns."""
-    features = prepared_tables(spark, data_dir, "sequence_channels")["features"]
-    return sequences.channel_table(features)
+    """The channels of the training sequences in order, from the feature table's columns.
+
+    The data decide only which sparse columns are dropped; the feature table is planned, not computed."""
+    loaded, _ = stages.load(inputs.station_day_series(spark, data_dir, partitioned=False))
+    return sequences.channel_table(stages.engineer_features(stages.imputed_stage(loaded))[0])
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +176,16 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.materialize(samples, f"{tables['folder']}/samples")
 
 
+def forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's newest 14 feature rows, to forecast its next rain value, and the range that turns a scaled forecast
+    into millimetres."""
+    tables = prepared_tables(spark, data_dir, "forecast_inputs")
+    features = tables["features"]
+    ranges = tables["imputed"].groupBy("station_id").agg(F.min("prcp").alias("prcp_min"), F.max("prcp").alias("prcp_max"))
+    newest = sequences.newest_sequences(features, sequences.sequence_channels(features.columns))
+    return newest.join(ranges, "station_id").select("station_id", "last_date", "sequence", "prcp_min", "prcp_max")
+
+
 def sequences_from(features: DataFrame) -> DataFrame:
     chans = sequences.sequence_channels(features.columns)
     return sequences.training_sequences(by_station(features), chans)

@@ -40,18 +40,18 @@ def donor_fill(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 def fit_row_model(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 0) -> DataFrame:
     """Fit one Gaussian mixture over all stations' complete, per-station scaled rows; store it and return its
-    components as (component, weight, column_name, mean, std)."""
+    components as (component, weight, column_name, mean, std); no rows when no station-day is complete."""
     out, loaded, measures = _loaded(spark, data_dir, "fit_row_model")
     model, stats = mixture.fit_row_model(loaded, measures, k=k, seed=seed)
-    model.write().save(f"{out}/model")
     stored.write_table(stats, f"{out}/ranges")
+    if model is not None:
+        model.write().save(f"{out}/model")
     # The fitted model is k components of d numbers each: small, and summarised here row by row.
-    weights = model.weights
     rows = []
-    for comp, row in enumerate(model.gaussiansDF.collect()):
+    for comp, row in enumerate(model.gaussiansDF.collect() if model is not None else []):
         mean, cov = row["mean"].toArray(), row["cov"].toArray()
         for j, c in enumerate(measures):
-            rows.append((comp, float(weights[comp]), c, float(mean[j]), float(cov[j, j]) ** 0.5))
+            rows.append((comp, float(model.weights[comp]), c, float(mean[j]), float(cov[j, j]) ** 0.5))
     return spark.createDataFrame(rows, "component int, weight double, column_name string, mean double, std double")
 
 
@@ -59,7 +59,8 @@ def generative_fill(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
     """Each incomplete row's gaps filled with one draw of the stored row model, mapped back to station units."""
     out, loaded, measures = _loaded(spark, data_dir, "generative_fill")
     model, stats = mixture.fit_row_model(loaded, measures, k=k, seed=seed)
-    model.write().save(f"{out}/model")
+    if model is not None:
+        model.write().save(f"{out}/model")
     stats = stored.materialize(stats, f"{out}/ranges")
     filled = mixture.generative_fill(loaded, measures, model, stats, seed=seed)
     return filled.select("station_id", "date", *measures)

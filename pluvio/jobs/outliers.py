@@ -21,20 +21,20 @@ def clamp_negative_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.clamp_negative_rain(s, raw_col="prcp_raw").select("station_id", "date", "prcp_raw", "prcp")
 
 
-def _monthly_flag(spark: SparkSession, data_dir: str, approx: bool) -> DataFrame:
+def _monthly_flag(spark: SparkSession, data_dir: str, by_rank: bool) -> DataFrame:
     s = outliers.clamp_negative_rain(inputs.station_day_series(spark, data_dir))
-    return outliers.monthly_extreme_flag(s.select("station_id", "date", "prcp"), approx=approx).select(
+    return outliers.monthly_extreme_flag(s.select("station_id", "date", "prcp"), by_rank=by_rank).select(
         "station_id", "date", "prcp", "fence", "is_extreme_rainfall")
 
 
 def monthly_extreme_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extreme rain days against each station's calendar-month quartiles of clamped rain (fence Q75 + 3 IQR)."""
-    return _monthly_flag(spark, data_dir, approx=False)
+    return _monthly_flag(spark, data_dir, by_rank=False)
 
 
 def approx_monthly_extreme_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly extreme flag with approximate quartiles, for station-months too large for exact ones."""
-    return _monthly_flag(spark, data_dir, approx=True)
+    """The monthly extreme flag for very large station-months: quartiles by rank, within bounded memory."""
+    return _monthly_flag(spark, data_dir, by_rank=True)
 
 
 def top_extreme_events(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvio import config
 from pluvio.jobs import inputs
 from pluvio.jobs.ingest import _merged
-from pluvio.operators import ingest, profile
+from pluvio.operators import comparison, ingest, profile
 from pluvio.plans import stages
 from pluvio.session import run_folder
 from pluvio.sources import stored
@@ -38,8 +38,8 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-station summary with approximate quartiles, for very long series."""
-    return profile.describe_numeric(inputs.station_day_series(spark, data_dir), MEASURES, approx=True)
+    """The per-station summary for very long series: quartiles by rank, within bounded memory."""
+    return profile.describe_long_series(inputs.station_day_series(spark, data_dir, partitioned=False), MEASURES)
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,16 @@ def monthly_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and year: present, expected and missing days, and the longest gap."""
     return profile.series_coverage(inputs.station_day_series(spark, data_dir))
+
+
+def station_reports_daily_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, minimum, maximum, mean and count of every measurement over all reports."""
+    reports, _, stations = inputs.raw(spark, data_dir)
+    return comparison.daily_summaries(ingest.clean_station_reports(reports, stations))
+
+
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year, how well both sources agree on temperature and pressure."""
+    _, daily, stations = inputs.raw(spark, data_dir)
+    return comparison.source_agreement(station_reports_daily_aggregate(spark, data_dir),
+                                       ingest.clean_daily_records(daily, stations))

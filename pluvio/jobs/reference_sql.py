@@ -406,6 +406,25 @@ FROM point_requests p JOIN nearest n USING (request_id)
 JOIN series s ON s.station_id = n.station_id AND s.date >= p.start_date
   AND (p.end_date IS NULL OR s.date <= p.end_date)""")
 
+STATION_REPORTS_DAILY_AGGREGATE = _with(REPORT_CTES, "SELECT station_id, obs_time::DATE AS date, count(*) AS reports, "
+    + ", ".join(f'min("{m}") AS "{m}_min", max("{m}") AS "{m}_max", avg("{m}") AS "{m}_mean", count("{m}") AS "{m}_count"'
+                for m in config.REPORT_MEASURES) + " FROM clean_reports GROUP BY ALL")
+
+SOURCE_AGREEMENT = _with(f"{DAILY_CTES},{REPORT_CTES}", """,
+days AS (SELECT station_id, obs_time::DATE AS date, avg("T") AS t, avg("P") AS p FROM clean_reports GROUP BY ALL),
+pairs AS (
+  SELECT station_id, year(date) AS year, 'temperature' AS measure, t AS a, tavg AS b
+  FROM days JOIN clean_daily USING (station_id, date)
+  UNION ALL
+  SELECT station_id, year(date), 'pressure', p, pres FROM days JOIN clean_daily USING (station_id, date))
+SELECT station_id, year::INTEGER AS year, measure, count(*) AS pairs, avg(a - b) AS bias, avg(abs(a - b)) AS mean_abs_diff,
+       CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS correlation
+FROM pairs WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY ALL""")
+
+# Quartiles by rank are the same quartiles.
+APPROX_MONTHLY_EXTREME_FLAG = MONTHLY_EXTREME_FLAG
+APPROX_DESCRIBE_NUMERIC = DESCRIBE_NUMERIC
+
 
 def oracle_queries() -> dict[str, str]:
     """{job name: reference SQL} for every job whose rows the SQL states exactly."""

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pluvio import config
 from pluvio.jobs import inputs
-from pluvio.jobs.features import prepared_tables, sequences_from
+from pluvio.jobs.features import prepare, prepared_tables, sequences_from
 from pluvio.operators import impute, profile
 from pluvio.operators.series import by_station
 from pluvio.plans import stages
 from pluvio.session import run_folder
+from pluvio.sources import csv as csv_io
 from pluvio.sources import stored
 
 
@@ -64,6 +65,27 @@ def report(features: DataFrame, samples: DataFrame, channels: int, imputed: Data
     return shape.unionByName(seq).unionByName(feats).unionByName(rain).unionByName(extremes).unionByName(gaps)
 
 
+def _write_results(tables: dict) -> tuple[DataFrame, DataFrame]:
+    """Cut the samples of the prepared tables and sum up the run; both stored: (samples, report)."""
+    out, features = tables["folder"], tables["features"]
+    samples = stored.materialize(sequences_from(features), f"{out}/samples")
+    rep = report(features, samples, len(stages.feature_channels(features)), tables["imputed"])
+    return samples, stored.materialize(rep, f"{out}/report")
+
+
+def compat_preparation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole preparation as the original scripts do it, their quirks kept: the samples. Every stage, the feature
+    table and the report are stored too."""
+    return _write_results(prepared_tables(spark, data_dir, "compat_preparation_run", compat=True))[0]
+
+
+def prepare_csv(spark: SparkSession, path: str, compat: bool = False) -> DataFrame:
+    """Prepare a single series from a headed CSV file or folder with a column `date` and one row per day: its training
+    samples (label_date, sequence, label). No schema is needed, and every stage is stored as in a full run."""
+    series = csv_io.infer_csv(spark, path).withColumn("station_id", F.lit(0).cast("long"))
+    return _write_results(prepare(series, run_folder(spark, "prepare_csv"), compat))[0].drop("station_id")
+
+
 def full_preparation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and profile, treat outliers, impute, engineer features, cut sequences; store every stage, the
     samples and the report, and return the stored report."""
@@ -73,10 +95,7 @@ def full_preparation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.write_table(stages.treat_outliers(by_station(loaded)), f"{out}/cleaned")
     measures = stages.measure_columns(loaded)
     stored.write_table(impute.remaining_gaps(tables["imputed"], measures), f"{out}/remaining_gaps")
-    samples = stored.materialize(sequences_from(tables["features"]), f"{out}/samples")
-    channels = len(stages.feature_channels(tables["features"]))
-    rep = report(tables["features"], samples, channels, tables["imputed"])
-    return stored.materialize(rep, f"{out}/report")
+    return _write_results(tables)[1]
 
 
 def processing_report(spark: SparkSession, data_dir: str) -> DataFrame:

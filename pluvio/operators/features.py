@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pluvio import config
 from pluvio.functions.calendar import calendar_columns
 from pluvio.functions.weather import positive_sign, rain_intensity, temp_humidity_index
-from pluvio.operators import outliers
 
 
 def _keys(keys: list[str] | None) -> list[str]:
@@ -124,8 +123,8 @@ def with_rain_intensity(df: DataFrame, col: str = config.TARGET, labels: list[st
 
 # ------------------------------------------------------------------------------------------------- correlation
 
-def abs_pearson(x: Column, y: Column, over: Window | None = None) -> Column:
-    """|Pearson r| over pairs with both values present; null with fewer than 2 pairs or zero variance.
+def pearson(x: Column, y: Column, over: Window | None = None) -> Column:
+    """Pearson's r over pairs with both values present; null with fewer than 2 pairs or zero variance.
 
     Built from regression sums so a constant column gives null instead of a division error. Without `over` it
     is an aggregate for `groupBy`; with `over` each sum is a window aggregate."""
@@ -135,7 +134,11 @@ def abs_pearson(x: Column, y: Column, over: Window | None = None) -> Column:
     if over is not None:
         sums = [s.over(over) for s in sums]
     sxy, sxx, syy, x_lo, x_hi, y_lo, y_hi = sums
-    return F.when((x_lo < x_hi) & (y_lo < y_hi), F.abs(F.try_divide(sxy, F.sqrt(sxx * syy))))
+    return F.when((x_lo < x_hi) & (y_lo < y_hi), F.try_divide(sxy, F.sqrt(sxx * syy)))
+
+
+def abs_pearson(x: Column, y: Column, over: Window | None = None) -> Column:
+    return F.abs(pearson(x, y, over))
 
 
 def target_correlation(df: DataFrame, features: list[str], target: str = config.TARGET,
@@ -170,7 +173,3 @@ def with_products(df: DataFrame) -> DataFrame:
     if {"P", "ff10"} <= set(df.columns):
         cols["pressure_wind_comb"] = F.col("P") * F.col("ff10")
     return df.withColumns(cols) if cols else df
-
-
-def with_p95_flag(df: DataFrame, col: str = config.TARGET, keys: list[str] | None = None) -> DataFrame:
-    return outliers.p95_extreme_flag(df, col, _keys(keys))

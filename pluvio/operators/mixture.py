@@ -34,15 +34,17 @@ def _keys(keys: list[str] | None) -> list[str]:
 
 
 def fit_row_model(df: DataFrame, cols: list[str], keys: list[str] | None = None, k: int = 4, seed: int = 0,
-                  max_iter: int = 50) -> tuple[GaussianMixtureModel, DataFrame]:
+                  max_iter: int = 50) -> tuple[GaussianMixtureModel | None, DataFrame]:
     """Fit one mixture over all stations' complete rows, each min-max scaled by its station's range over its
     complete rows (the rows the model learns from, so a rare wild value in an incomplete row cannot stretch the
-    scale). Returns (model, scaling stats)."""
+    scale). Returns (model, scaling stats); the model is None when no row is complete."""
     keys = _keys(keys)
     complete = df.filter(~any_null(cols))
     stats = scaling.fit_minmax(complete, cols, keys)
     scaled = scaling.apply_minmax(complete, stats, cols, keys)
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(scaled).select("features")
+    if vec.isEmpty():
+        return None, stats
     gm = GaussianMixture(k=k, seed=seed, maxIter=max_iter, featuresCol="features")
     return gm.fit(vec), stats
 
@@ -110,10 +112,14 @@ def draw_columns(weights: np.ndarray, means: np.ndarray, chols: np.ndarray, cols
     return out
 
 
-def generative_fill(df: DataFrame, cols: list[str], model: GaussianMixtureModel, stats: DataFrame,
+def generative_fill(df: DataFrame, cols: list[str], model: GaussianMixtureModel | None, stats: DataFrame,
                     keys: list[str] | None = None, seed: int = 0) -> DataFrame:
-    """Fill the null cells of incomplete rows with one draw of the mixture mapped to station units."""
+    """Fill the null cells of incomplete rows with one draw of the mixture mapped to station units.
+
+    Without a model, as no row was complete, all gaps stay."""
     keys = _keys(keys)
+    if model is None:
+        return df
     weights, means, chols = model_parameters(model)
     k = len(weights)
     # Component weights: the station's own (see station_component_weights), else the model's.

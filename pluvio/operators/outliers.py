@@ -5,8 +5,8 @@ statistics) are window aggregates over a partition, not a `groupBy` joined back:
 station once (`series.by_station`), a window on (station, month) or (station) reuses that partitioning, so the
 whole stage runs without another shuffle. Unbounded frames evaluate the aggregate once per partition group.
 
-Quantiles are exact (linear interpolation at p * (n - 1) of the sorted non-null values) unless `approx=True`,
-which uses `percentile_approx` for groups too large to hold their distinct values in memory.
+Quantiles are exact: linear interpolation at p * (n - 1) of the sorted non-null values. Groups too large to hold their
+distinct values in memory take them by rank (`by_rank=True`): a sorted window numbers the values and spills to disk.
 """
 
 from __future__ import annotations
@@ -17,16 +17,33 @@ from pyspark.sql import functions as F
 from pluvio import config
 from pluvio.functions.weather import clamp_negative
 
-APPROX_ACCURACY = 10000  # rank error at most n / 10000
 
-
-def quantiles(x: Column, ps: list[float], approx: bool = False) -> Column:
+def quantiles(x: Column, ps: list[float]) -> Column:
     """Array of quantiles of the non-null values of x (an aggregate; use with groupBy or over a window)."""
-    if approx:
-        return F.percentile_approx(x, [float(p) for p in ps], APPROX_ACCURACY)
     return F.percentile(x, [float(p) for p in ps])
 
 
+def with_ranks(df: DataFrame, col: str, groups: list[Column | str]) -> DataFrame:
+    """Add `_rank`, the 0-based place of `col` among its group's sorted values (nulls last), and `_n`, their number."""
+    group = Window.partitionBy(*groups)
+    return df.withColumns({"_rank": F.row_number().over(group.orderBy(F.col(col).asc_nulls_last())) - 1,
+                           "_n": F.count(F.col(col)).over(group)})
+
+
+def quantile_by_rank(col: str, p: float, over: Window | None = None) -> Column:
+    """The quantile at p from the columns of `with_ranks`, as an aggregate or over a window of the same groups."""
+    place = F.lit(float(p)) * (F.col("_n") - 1)
+
+    def at(rank: Column) -> Column:
+        value = F.max(F.when(F.col("_rank") == rank, F.col(col)))
+        return value.over(over) if over is not None else value
+
+    share = F.max(place - F.floor(place))
+    share = share.over(over) if over is not None else share
+    low, high = at(F.floor(place)), at(F.ceil(place))
+    return F.when(low == high, low).otherwise((1 - share) * low + share * high)
+
+
 def round_decimals(x: Column, digits: int) -> Column:
     """x rounded to `digits` decimals, half away from zero, in double arithmetic (cheap and code-generated)."""
     scale = F.lit(10.0 ** digits)
@@ -60,16 +77,21 @@ def with_month(df: DataFrame, day_col: str = config.ORDER) -> DataFrame:
 
 
 def monthly_extreme_flag(df: DataFrame, col: str = config.TARGET, keys: list[str] | None = None,
-                         approx: bool = False, keep_fence: bool = True) -> DataFrame:
+                         by_rank: bool = False, keep_fence: bool = True) -> DataFrame:
     """`is_extreme_rainfall`: rain strictly above Q75 + 3 IQR of its (station, calendar month) over all years.
 
     Expects rain already clamped. `fence` is null for a month without rain values; a null value is never extreme.
     """
     keys = _keys(keys)
     month = F.month(F.col(config.ORDER))
-    q = quantiles(F.col(col), [0.25, 0.75], approx).over(_part(keys, month))
-    q25, q75 = q.getItem(0), q.getItem(1)
-    out = df.withColumn("fence", q75 + F.lit(config.EXTREME_RAIN_IQR) * (q75 - q25))
+    w = _part(keys, month)
+    if by_rank:
+        ranked = with_ranks(df, col, [*keys, month])
+        q25, q75 = quantile_by_rank(col, 0.25, w), quantile_by_rank(col, 0.75, w)
+    else:
+        q = quantiles(F.col(col), [0.25, 0.75]).over(w)
+        ranked, q25, q75 = df, q.getItem(0), q.getItem(1)
+    out = ranked.withColumn("fence", q75 + F.lit(config.EXTREME_RAIN_IQR) * (q75 - q25)).select(*df.columns, "fence")
     out = out.withColumn("is_extreme_rainfall", F.coalesce(F.col(col) > F.col("fence"), F.lit(False)))
     return out if keep_fence else out.drop("fence")
 
@@ -109,13 +131,13 @@ def _fence_cols(c: str) -> tuple[str, str]:
     return f"_lo_{c}", f"_hi_{c}"
 
 
-def with_iqr_fences(df: DataFrame, cols: list[str], keys: list[str] | None = None, approx: bool = False) -> DataFrame:
+def with_iqr_fences(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
     """Add per-station lower and upper 1.5 IQR fences of each column (hidden `_lo_c`, `_hi_c` columns)."""
     keys = _keys(keys)
     w = _part(keys)
     k = F.lit(config.OUTLIER_IQR)
     # All quartile pairs in one projection, so one window pass computes them together.
-    out = df.select("*", *[quantiles(F.col(c), [0.25, 0.75], approx).over(w).alias(f"_q_{c}") for c in cols])
+    out = df.select("*", *[quantiles(F.col(c), [0.25, 0.75]).over(w).alias(f"_q_{c}") for c in cols])
     fences = {}
     for c in cols:
         lo, hi = _fence_cols(c)
@@ -137,10 +159,10 @@ def outlier_columns(df: DataFrame, keys: list[str] | None = None) -> list[str]:
     return [c for c, t in df.dtypes if c not in skip and (t in numeric or t.startswith("decimal"))]
 
 
-def iqr_outlier_flag(df: DataFrame, cols: list[str], keys: list[str] | None = None, approx: bool = False) -> DataFrame:
+def iqr_outlier_flag(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
     """One row per cell strictly outside its station's 1.5 IQR fences: keys, date, column_name, value, lower, upper."""
     keys = _keys(keys)
-    fenced = with_iqr_fences(df, cols, keys, approx)
+    fenced = with_iqr_fences(df, cols, keys)
     cells = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"),
                  F.col(_fence_cols(c)[0]).alias("lower"), F.col(_fence_cols(c)[1]).alias("upper"),
@@ -162,13 +184,13 @@ def with_centred_medians(df: DataFrame, cols: list[str], keys: list[str], order:
     return df.select("*", *[F.percentile(F.col(c), 0.5).over(frame).alias(f"_med_{c}") for c in cols])
 
 
-def median_repair(df: DataFrame, cols: list[str], keys: list[str] | None = None, approx: bool = False) -> DataFrame:
+def median_repair(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
     """Replace each IQR outlier with the centred 5-row median of the original column, the outlier included.
 
     Fences come from the input itself. Repairs never see each other, nulls stay null, other columns are unchanged.
     """
     keys = _keys(keys)
-    fenced = with_centred_medians(with_iqr_fences(df, cols, keys, approx), cols, keys, config.ORDER)
+    fenced = with_centred_medians(with_iqr_fences(df, cols, keys), cols, keys, config.ORDER)
     return fenced.select(
         *[(F.when(_is_outlier(c), F.col(f"_med_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c))
           for c in df.columns])

@@ -63,7 +63,7 @@ def columns_to_drop(df: DataFrame, cols: list[str], threshold: float = config.LO
     return [c for c in cols if c in dropped]
 
 
-def describe_numeric(df: DataFrame, cols: list[str], keys: list[str] | None = None, approx: bool = False) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
     """Per station and column: n, mean, sample std, min, q25, q50, q75, max over non-null values.
 
     One `groupBy` computes every column's statistics at once; the result is unpivoted to one row per column.
@@ -72,10 +72,7 @@ def describe_numeric(df: DataFrame, cols: list[str], keys: list[str] | None = No
     stats = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = outliers.quantiles(x, [0.25, 0.5, 0.75], approx)
-        if approx:
-            # Approximate quartiles are kept in non-decreasing order.
-            q = F.array_sort(q)
+        q = outliers.quantiles(x, [0.25, 0.5, 0.75])
         stats.append(F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
                               F.min(x).alias("min"), q.getItem(0).alias("q25"), q.getItem(1).alias("q50"),
                               q.getItem(2).alias("q75"), F.max(x).alias("max")).alias(f"s_{c}"))
@@ -86,6 +83,18 @@ def describe_numeric(df: DataFrame, cols: list[str], keys: list[str] | None = No
                                                     ["n", "mean", "std", "min", "q25", "q50", "q75", "max"]])
 
 
+def describe_long_series(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
+    """The rows of `describe_numeric` for series of any length: the quartiles are taken by rank from values sorted per
+    station and column, so no task holds a series' distinct values in memory."""
+    keys = list(config.KEYS if keys is None else keys)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_x")) for c in cols])
+    ranked = outliers.with_ranks(df.select(*keys, F.inline(cells)), "_x", [*keys, "column_name"])
+    x = F.col("_x")
+    return ranked.groupBy(*keys, "column_name").agg(
+        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+        *[outliers.quantile_by_rank("_x", p).alias(f"q{p * 100:.0f}") for p in (0.25, 0.5, 0.75)], F.max(x).alias("max"))
+
+
 def table_overview(df: DataFrame, cols: list[str], keys: list[str] | None = None) -> DataFrame:
     """Per station: rows, first_date, last_date and complete_rows (no null among `cols`)."""
     keys = list(config.KEYS if keys is None else keys)

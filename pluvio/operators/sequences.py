@@ -38,3 +38,15 @@ def training_sequences(df: DataFrame, channels: list[str], length: int = config.
     seq = df.select(*keys, F.col(config.ORDER).alias("label_date"),
                     F.collect_list(row).over(frame).alias("sequence"), F.col(target).cast("double").alias("label"))
     return seq.filter(F.size("sequence") == length)
+
+
+def newest_sequences(df: DataFrame, channels: list[str], length: int = config.SEQUENCE_LENGTH,
+                     keys: list[str] | None = None) -> DataFrame:
+    """Each series' latest `length` rows as input of a forecast: keys, last_date and `sequence` in date order. Series with
+    fewer rows are left out."""
+    keys = list(config.KEYS if keys is None else keys)
+    row = F.struct(F.col(config.ORDER).alias("d"), F.array(*[F.col(c).cast("double") for c in channels]).alias("v"))
+    newest = df.select(*keys, row.alias("row"), F.row_number().over(
+        Window.partitionBy(*keys).orderBy(F.desc(config.ORDER))).alias("_place")).filter(F.col("_place") <= length)
+    return newest.groupBy(*keys).agg(F.max("row.d").alias("last_date"), F.transform(
+        F.array_sort(F.collect_list("row")), lambda r: r["v"]).alias("sequence")).filter(F.size("sequence") == length)

@@ -30,7 +30,7 @@ def load(series: DataFrame, threshold: float = config.LOADER_MISSING_THRESHOLD)
     """The loaded table: the series without the measurement columns whose missing share exceeds `threshold`.
 
     Returns (loaded, dropped columns). The decision collects one bounded row of null counts."""
-    cols = [c for c in config.SERIES_MEASURES if c in series.columns]
+    cols = profile.numeric_columns(series)
     dropped = profile.columns_to_drop(series, cols, threshold)
     return series.drop(*dropped), dropped
 
@@ -127,6 +127,7 @@ def engineer_features(imputed: DataFrame, compat: bool = False,
     df = df.withColumns({k: v for k, v in rolling.items() if v is not None})
     df = df.withColumns({k: F.col(config.TARGET) - F.col(k.replace("_diff_", "_mean_"))
                          for k, v in rolling.items() if v is None})
+    df = df.select(*[c for c in df.columns if c not in rolling], *rolling)
 
     df = outliers.p95_extreme_flag(df, config.TARGET)
     rain_mm = config.TARGET if compat else "_prcp_mm"

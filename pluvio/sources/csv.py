@@ -83,3 +83,16 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType,
         t = F.when(~F.col(f.name).isin(tokens), F.col(f.name))
         cols.append(_typed(t, f.name, f.dataType).cast(f.dataType).alias(f.name))
     return raw.select(*cols)
+
+
+def infer_csv(spark: SparkSession, path: str, day: str = config.ORDER, na_tokens: list[str] | None = None) -> DataFrame:
+    """Read a headed CSV file or folder without a schema. `day` is a date; a column whose cells are all numbers or
+    missing-value tokens becomes a double, any other stays text. A bad day fails the read when it is evaluated."""
+    tokens = config.CSV_NA_TOKENS if na_tokens is None else na_tokens
+    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    raw = raw.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    others = [c for c in raw.columns if c != day]
+    texts = raw.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & F.col(f"`{c}`").try_cast("double").isNull()).alias(str(i))
+                      for i, c in enumerate(others)]).first() if others else []
+    types = {c: DoubleType() if n == 0 else StringType() for c, n in zip(others, texts)} | {day: DateType()}
+    return raw.select(*[_typed(F.col(f"`{c}`"), c, types[c]).alias(c) for c in raw.columns])

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.session import configure
 
-RAW_TABLES = ("weather_stations", "station_reports", "daily_records", "point_requests")
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`. Column pruning and filters reach the Parquet scan.

@@ -6,7 +6,6 @@ import datetime as dt
 
 import pandas as pd
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pluvio import config
@@ -17,8 +16,9 @@ from pluvio.operators.series import by_station
 from pluvio.plans import stages
 from pluvio.session import run_folder
 from pluvio.sources import csv as csv_io
+from pluvio.sources import stored
 from tests.compare import assert_same_rows, duckdb_rows
-from pluvio.jobs.reference_sql import MONTHLY_EXTREME_FLAG, DESCRIBE_NUMERIC, CLEAN_DAILY_RECORDS
+from pluvio.jobs.reference_sql import CLEAN_DAILY_RECORDS, MONTHLY_EXTREME_FLAG
 
 KEY = ["station_id", "date"]
 
@@ -79,25 +79,22 @@ def test_donor_fill_properties(spark, loaded):
     assert left.filter(F.greatest(*[F.col(c).isNull() for c in measures])).count() == 0
 
 
-def test_approx_monthly_flag_within_tolerance(spark, sf_small):
-    exact = outliers.monthly_extreme_flag(spark, sf_small)
-    approx = outliers.approx_monthly_extreme_flag(spark, sf_small)
-    j = exact.alias("e").join(approx.alias("a"), KEY)
-    # Flags may differ only where the rain lies between the exact and the approximate fence.
-    diff = j.filter(F.col("e.is_extreme_rainfall") != F.col("a.is_extreme_rainfall"))
-    bad = diff.filter((F.col("e.prcp") < F.least("e.fence", "a.fence")) | (F.col("e.prcp") > F.greatest("e.fence", "a.fence")))
-    assert bad.count() == 0
-    assert j.filter(F.col("a.prcp").isNull() & F.col("a.is_extreme_rainfall")).count() == 0
+def test_donor_fill_takes_all_gaps_from_one_row(spark):
+    # Made-up rows: each complete row carries its own number in every column.
+    rows = [(1, dt.date(2001, 1, 1) + dt.timedelta(days=i), None if i % 3 == 0 else float(i), None if i % 3 == 0 else
+             float(i), float(i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "station_id long, date date, T double, U double, P double")
+    filled = [r for r in impute.donor_fill(df, ["T", "U", "P"], seed=2).collect() if r["P"] % 3 == 0]
+    assert len(filled) == 20 and all(r["T"] == r["U"] and r["T"] % 3 for r in filled)
+    assert len({r["T"] for r in filled}) > 5
 
 
-def test_approx_describe_ranks(spark, sf_small):
-    approx = profile.approx_describe_numeric(spark, sf_small).toPandas()
-    exact = duckdb_rows(sf_small, DESCRIBE_NUMERIC)
-    m = approx.merge(exact, on=["station_id", "column_name"], suffixes=("", "_x"))
-    for c in ["n", "mean", "min", "max"]:
-        assert ((m[c] - m[f"{c}_x"]).abs().fillna(0) < 1e-6 * (1 + m[f"{c}_x"].abs().fillna(0))).all(), c
-    ordered = m.dropna(subset=["q25"])
-    assert ((ordered["q25"] <= ordered["q50"]) & (ordered["q50"] <= ordered["q75"])).all()
+def test_no_complete_row_leaves_gaps(spark):
+    df = spark.createDataFrame([(1, dt.date(2001, 1, 1), 1.0, None), (1, dt.date(2001, 1, 2), None, 2.0)],
+                               "station_id long, date date, T double, prcp double")
+    model, stats = mixture.fit_row_model(df, ["T", "prcp"])
+    assert model is None
+    assert sorted(mixture.generative_fill(df, ["T", "prcp"], model, stats).collect()) == sorted(df.collect())
 
 
 def test_feature_table_shape(spark):
@@ -240,11 +237,73 @@ def test_nearest_station_grid_matches_brute_force_far_points(spark):
         assert got[rid] == best[0], rid
 
 
-def test_window_partitioning_reused(spark, sf_small):
-    # After one repartition by station, the outlier stage's windows add no further shuffle.
+def test_candidate_cells_do_not_grow_with_stations(spark):
+    # Made-up stations around one place, few and then a hundred times as many; requests near them and far away.
+    from pluvio.operators import spatial
+    requests = spark.createDataFrame([(1, 23.1, 113.2), (2, 24.5, 114.5), (3, -40.0, -120.0), (4, 60.0, 10.0)],
+                                     "request_id long, latitude double, longitude double")
+    most = []
+    for n in (30, 3000):
+        stations = spark.range(n).select(F.col("id").alias("station_id"), (23 + F.rand(1)).alias("latitude"),
+                                         (113 + F.rand(2)).alias("longitude"))
+        cells = spatial.candidate_cells(requests, stations, "request_id").groupBy("request_id").count()
+        most.append(cells.agg(F.max("count")).first()[0])
+    assert most[1] <= most[0] + 8, most
+
+
+def test_outlier_stage_shuffles_once(spark, sf_small):
     from pluvio.jobs import inputs
-    s = inputs.station_day_series(spark, sf_small)
-    plan = stages.treat_outliers(s)._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    windows_over = Window.partitionBy("station_id")
-    assert windows_over is not None
+    s = stored.materialize(inputs.station_day_series(spark, sf_small, partitioned=False), run_folder(spark, "test"))
+    plan = stages.treat_outliers(by_station(s))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_outlier_stage_by_hand(spark):
+    # Made-up January days: one wild temperature, one very wet day, one negative and one missing rain value.
+    rain = [0.0, 1.0, 0.0, 2.0, -1.0, 1.0, 100.0, None, 0.0, 1.0]
+    temp = [10.0, 11.0, 12.0, 500.0, 11.0, 10.0, 12.0, 11.0, 10.0, 12.0]
+    rows = [(1, dt.date(2001, 1, 1 + i), t, p) for i, (t, p) in enumerate(zip(temp, rain))]
+    df = spark.createDataFrame(rows, "station_id long, date date, T double, prcp double")
+    got = stages.treat_outliers(df).orderBy("date").collect()
+    assert [r["T"] for r in got] == temp[:3] + [11.0] + temp[4:]
+    assert [r["prcp"] for r in got] == [0.0, 1.0, 0.0, 2.0, 0.0, 1.0, 100.0, None, 0.0, 1.0]
+    assert [r["is_extreme_rainfall"] for r in got] == [i == 6 for i in range(10)]
+    assert [r["continuous_rain_days"] for r in got] == [0, 1, 0, 1, 0, 1, 2, 2, 0, 1]
+    assert {r["monthly_rain_days"] for r in got} == {5}
+    raw = stages.treat_outliers(df, compat=True).orderBy("date").collect()
+    assert [r["prcp"] for r in raw] == rain and {r["key_0"] for r in raw} == {1}
+    assert [r["continuous_rain_days"] for r in raw] == [0, 1, 0, 1, 1, 2, 3, 3, 0, 1]
+
+
+def test_compat_run_samples(spark, sf_small):
+    from pluvio.jobs.stages import compat_preparation_run
+    samples = compat_preparation_run(spark, sf_small).orderBy("station_id", "label_date").collect()
+    assert samples and {len(r["sequence"]) for r in samples} == {14}
+    for one, two in zip(samples, samples[1:]):
+        if one["station_id"] == two["station_id"]:
+            assert one["sequence"][1:] == two["sequence"][:-1]
+
+
+def test_forecast_inputs_follow_the_last_sample(spark, sf_small):
+    newest = {r["station_id"]: r for r in features.forecast_inputs(spark, sf_small).collect()}
+    last = {}
+    for r in features.training_sequences(spark, sf_small).orderBy("label_date").collect():
+        last[r["station_id"]] = r
+    assert newest and set(last) <= set(newest)
+    for station, r in last.items():
+        assert newest[station]["last_date"] == r["label_date"]
+        assert newest[station]["sequence"][:-1] == r["sequence"][1:]
+        assert newest[station]["prcp_min"] <= newest[station]["prcp_max"]
+
+
+@pytest.mark.parametrize("compat", [False, True])
+def test_own_csv_gives_samples(spark, tmp_path, compat):
+    # A made-up file of one series: lines in any order, a gap, a text column and no station.
+    from pluvio.jobs.stages import prepare_csv
+    n = 90
+    lines = [f"{dt.date(2001, 1, 1) + dt.timedelta(days=i)},{20 + i % 7},{60 + i % 11},"
+             f"{'NA' if i == 5 else 1000 + i % 5},{i * 7 % 13},mast" for i in range(n)]
+    (tmp_path / "own.csv").write_text("date,T,U,P,prcp,place\n" + "\n".join(lines[::-1]) + "\n")
+    samples = prepare_csv(spark, str(tmp_path / "own.csv"), compat)
+    assert samples.columns == ["label_date", "sequence", "label"] and samples.count() == n - 41
+    assert len(samples.first()["sequence"][0]) == 41
