@@ -13,6 +13,13 @@ def clamp_negative(x: Column) -> Column:
     return F.when(x < 0, F.lit(0.0)).otherwise(x)
 
 
+def reported_rain(text: Column) -> Column:
+    """Millimetres of a report's rain text: a plain number, 0 for none or a trace, null for anything else."""
+    text = F.lower(F.trim(text))
+    return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.try_cast("double")).when(
+        text.isin("no precipitation", "trace of precipitation"), F.lit(0.0))
+
+
 def rain_intensity(prcp: Column, labels: list[str] | None = None) -> Column:
     """Intensity class with right-closed bins: <=0, (0,10], (10,25], (25,50], >50. Null rain gives null."""
     labels = labels or config.RAIN_INTENSITY_EN

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio import config
+from pluvio.functions.weather import reported_rain
 from pluvio.jobs import inputs
 from pluvio.operators import features as feat
-from pluvio.operators import outliers, scaling, sequences
+from pluvio.operators import ingest, long_series, outliers, scaling, sequences
 from pluvio.operators.series import by_station
 from pluvio.plans import stages
 from pluvio.session import run_folder
@@ -38,6 +39,17 @@ def rolling_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(*KEYS_DATE, *[c.alias(n) for n, c in cols.items()])
 
 
+def long_series_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling statistics and rain streaks over every single report of each station, however long its series is."""
+    reports, _, stations = inputs.raw(spark, data_dir)
+    measures = ["T", "U", "P", "ff10"]
+    rows = ingest.clean_station_reports(reports, stations).select(
+        "station_id", F.col("obs_time").alias(config.ORDER), *[F.when(~F.isnan(m), F.col(m)).alias(m) for m in measures],
+        reported_rain(F.col("RRR")).alias("rain"))
+    rows = stored.materialize(rows, f"{run_folder(spark, 'long_series_windows')}/reports")
+    return long_series.windows_and_streaks(rows, [*measures, "rain"], "rain").withColumnRenamed(config.ORDER, "obs_time")
+
+
 def same_day_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rain of the same calendar day over the station's last 3/7/14 such rows, and today's departure."""
     s = _series(spark, data_dir).select(*KEYS_DATE, "prcp")

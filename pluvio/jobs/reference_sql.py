@@ -289,9 +289,9 @@ SELECT station_id, date, CAST(month(date) AS INTEGER) AS month, CAST(dayofyear(d
 FROM series""")
 
 
-def _rolling_cols() -> str:
+def _rolling_cols(features: list[str] = config.KEY_FEATURES) -> str:
     parts = []
-    for f in config.KEY_FEATURES:
+    for f in features:
         for n in config.ROLLING_WINDOWS:
             w, w2 = f"w{n}", f"w{2 * n}"
             mean = f'CASE WHEN count("{f}") OVER {w} = {n} THEN avg("{f}") OVER {w} END'
@@ -310,6 +310,18 @@ SELECT station_id, date,
        {_rolling_cols()}
 FROM series WINDOW {_ROLL_WINDOWS}""")
 
+LONG_SERIES_WINDOWS = _with(REPORT_CTES + """,
+reports AS (
+  SELECT station_id, obs_time AS date, "T", "U", "P", ff10,
+         CASE WHEN regexp_full_match(trim("RRR"), '[0-9]+([.][0-9]+)?') THEN TRY_CAST(trim("RRR") AS DOUBLE)
+              WHEN lower(trim("RRR")) IN ('no precipitation', 'trace of precipitation') THEN 0 END AS rain
+  FROM clean_reports)""", f"""
+SELECT r.station_id, r.date AS obs_time, rain,
+       {_rolling_cols(["T", "U", "P", "ff10", "rain"])},
+       s.continuous_rain_days AS wet_streak, s.continuous_dry_days AS dry_streak
+FROM reports r JOIN ({_streaks("(SELECT station_id, date, rain AS prcp FROM reports)")}) s USING (station_id, date)
+WINDOW {_ROLL_WINDOWS}""")
+
 SAME_DAY_HISTORY = _with(SERIES_CTES, """
 SELECT station_id, date, prcp, m3 AS prcp_historical_mean_3, m7 AS prcp_historical_mean_7,
        m14 AS prcp_historical_mean_14, prcp - m3 AS prcp_historical_diff_3, prcp - m7 AS prcp_historical_diff_7,
@@ -381,18 +393,30 @@ MEAN_FILL = _with(SERIES_CTES, f"""
 SELECT station_id, date, {", ".join(f'coalesce("{c}", avg("{c}") OVER s) AS "{c}"' for c in _M)}
 FROM series WINDOW s AS (PARTITION BY station_id)""")
 
-_NEAREST = """
+def _nearest(k: int) -> str:
+    return f"""
 nearest AS (
-  SELECT request_id, station_id, distance_km FROM (
+  SELECT request_id, station_id, distance_km, row_number() OVER by_distance AS place FROM (
     SELECT p.request_id, s.station_id,
            2 * 6371.0 * asin(sqrt(least(greatest(
              pow(sin((radians(s.latitude) - radians(p.latitude)) / 2), 2)
              + cos(radians(p.latitude)) * cos(radians(s.latitude))
                * pow(sin((radians(s.longitude) - radians(p.longitude)) / 2), 2), 0), 1))) AS distance_km
     FROM point_requests p, weather_stations s)
-  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY distance_km, station_id) = 1)"""
+  WINDOW by_distance AS (PARTITION BY request_id ORDER BY distance_km, station_id)
+  QUALIFY row_number() OVER by_distance <= {k})"""
+
 
-NEAREST_STATION = _with(_NEAREST, "SELECT * FROM nearest")
+_NEAREST = _nearest(1)
+NEAREST_STATION = _with(_NEAREST, "SELECT * EXCLUDE (place) FROM nearest")
+
+POINT_GAP_FILLED_SERIES = _with(DAILY_CTES + "," + _nearest(4), f"""
+SELECT p.request_id, d.date,
+       {", ".join(f'arg_min(d."{c}", n.place) FILTER (d."{c}" IS NOT NULL) AS "{c}"' for c in config.DAILY_MEASURES)}
+FROM point_requests p JOIN nearest n USING (request_id)
+JOIN clean_daily d ON d.station_id = n.station_id AND d.date >= p.start_date
+  AND (p.end_date IS NULL OR d.date <= p.end_date)
+GROUP BY ALL""")
 
 POINT_DAILY_FETCH = _with(DAILY_CTES + "," + _NEAREST, f"""
 SELECT p.request_id, n.station_id, d.date, {_q(config.DAILY_MEASURES, 'd.')}

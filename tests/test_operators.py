@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio.functions.dates import parse_daily_day, parse_report_time
+from pluvio.functions.geo import haversine_km
 from pluvio.operators import features as feat
-from pluvio.operators import impute, ingest, outliers, profile, scaling, sequences, series
+from pluvio.operators import impute, ingest, long_series, outliers, profile, scaling, sequences, series, spatial
 from pluvio.plans import stages
 
 D0 = dt.date(2019, 3, 1)
@@ -253,3 +254,35 @@ def test_salted_station_check_matches_broadcast(spark, odd_dir):
         salted = ingest.tag_rejections(parsed, stations, text, col, broadcast_limit=0)
         assert wide.count() == salted.count() == parsed.count()
         assert wide.exceptAll(salted).count() == 0 and salted.exceptAll(wide).count() == 0
+
+
+@pytest.mark.parametrize("block_rows", [28, 41, 1000])
+def test_blocks_of_a_long_series_do_not_show(spark, block_rows):
+    # Made-up reports every nine hours: long wet and dry spells that cross blocks, negative and missing values.
+    rain = [[0.0, 1.0, None, -1.0, 2.0][(i * i // 37) % 5] if i % 90 < 60 else float(i % 180 >= 90) for i in range(400)]
+    rows = [(s, dt.datetime(2001, 1, 1) + dt.timedelta(hours=9 * i), float(i * i % 31), r)
+            for s in (1, 2) for i, r in enumerate(rain[s:])]
+    df = spark.createDataFrame(rows, "station_id long, date timestamp_ntz, T double, rain double")
+    whole = outliers.rain_streaks(df, "rain").select(
+        "station_id", "date", "rain", *[c.alias(n) for n, c in feat.rolling_columns(["T", "rain"]).items()],
+        F.col("continuous_rain_days").cast("long").alias("wet_streak"),
+        F.col("continuous_dry_days").cast("long").alias("dry_streak"))
+    got = long_series.windows_and_streaks(df, ["T", "rain"], "rain", block_rows=block_rows)
+    assert got.columns == whole.columns and got.count() == len(rows)
+    assert got.exceptAll(whole).count() == 0
+
+
+def test_nearest_stations_match_brute_force(spark):
+    # Made-up places: one crowded spot, a few stations far from it, and two at the same place.
+    places = [(i, 23 + i % 9 * 0.01, 113 + i // 9 * 0.01) for i in range(80)] + [
+        (100, -33.9, 151.2), (101, 64.1, -21.9), (102, 64.1, -21.9), (103, -0.5, 179.9)]
+    requests = spark.createDataFrame([(1, 23.02, 113.01), (2, 64.0, -22.0), (3, 0.0, -179.95), (4, -90.0, 0.0)],
+                                     "request_id long, latitude double, longitude double")
+    stations = spark.createDataFrame(places, "station_id long, latitude double, longitude double")
+    far = stations.select("station_id", F.col("latitude").alias("a"), F.col("longitude").alias("b"))
+    km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("a"), F.col("b"))
+    every = sorted((r["request_id"], r["km"], r["station_id"]) for r in requests.crossJoin(far).withColumn("km", km).collect())
+    for k, most in ((4, 4), (200, len(places))):
+        want = [(q, s) for q in range(1, 5) for _, _, s in [e for e in every if e[0] == q][:most]]
+        got = spatial.nearest_stations(requests, stations, k).orderBy("request_id", "place").collect()
+        assert [(r["request_id"], r["station_id"]) for r in got] == want
