@@ -72,8 +72,16 @@ def clamp_negative_rain(df: DataFrame, col: str = config.TARGET, raw_col: str |
     return df.withColumn(col, clamp_negative(F.col(col)))
 
 
-def with_month(df: DataFrame, day_col: str = config.ORDER) -> DataFrame:
-    return df if "month" in df.columns else df.withColumn("month", F.month(F.col(day_col)))
+MONTH = "_month"
+
+
+def with_month(df: DataFrame) -> DataFrame:
+    """Add the calendar month as a column that the monthly windows share, so that they need one sort together."""
+    return df.withColumn(MONTH, F.month(F.col(config.ORDER)))
+
+
+def _month(df: DataFrame) -> Column:
+    return F.col(MONTH) if MONTH in df.columns else F.month(F.col(config.ORDER))
 
 
 def monthly_extreme_flag(df: DataFrame, col: str = config.TARGET, keys: list[str] | None = None,
@@ -83,7 +91,7 @@ def monthly_extreme_flag(df: DataFrame, col: str = config.TARGET, keys: list[str
     Expects rain already clamped. `fence` is null for a month without rain values; a null value is never extreme.
     """
     keys = _keys(keys)
-    month = F.month(F.col(config.ORDER))
+    month = _month(df)
     w = _part(keys, month)
     if by_rank:
         ranked = with_ranks(df, col, [*keys, month])
@@ -106,7 +114,7 @@ def monthly_quantile_bucket(df: DataFrame, col: str = config.TARGET, keys: list[
     keys = _keys(keys)
     digits = config.BUCKET_ROUND_DIGITS
     # The quantiles are a window aggregate: computed once per group and reusing the station partitioning.
-    month = F.month(F.col(config.ORDER))
+    month = _month(df)
     rows = df.withColumn("_q", quantiles(F.col(col), config.BUCKET_QUANTILES).over(_part(keys, month)))
     rows = rows.withColumn("_edges", F.array_distinct(F.transform("_q", lambda e: round_decimals(e, digits))))
     x = round_decimals(F.col(col), digits)
@@ -211,7 +219,7 @@ def attach_monthly_stats(df: DataFrame, col: str = config.TARGET, keys: list[str
                          with_month_col: bool = False) -> DataFrame:
     """Add the (station, month) rain statistics to every row, as window aggregates (no join-key column)."""
     keys = _keys(keys)
-    w = _part(keys, F.month(F.col(config.ORDER)))
+    w = _part(keys, _month(df))
     x = F.col(col)
     out = df
     if with_month_col:

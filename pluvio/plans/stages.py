@@ -35,12 +35,11 @@ def load(series: DataFrame, threshold: float = config.LOADER_MISSING_THRESHOLD)
     return series.drop(*dropped), dropped
 
 
-def _rain_statistics(df: DataFrame, rain: str) -> DataFrame:
-    """Monthly extreme flag, quantile bucket, monthly statistics and streaks, all on the column `rain`."""
-    out = outliers.monthly_extreme_flag(df, rain, keep_fence=False)
+def _monthly_rain(df: DataFrame, rain: str) -> DataFrame:
+    """Monthly extreme flag, quantile bucket and monthly statistics, all on the column `rain`."""
+    out = outliers.monthly_extreme_flag(outliers.with_month(df), rain, keep_fence=False)
     out = outliers.monthly_quantile_bucket(out, rain)
-    out = outliers.attach_monthly_stats(out, rain)
-    return outliers.rain_streaks(out, rain)
+    return outliers.attach_monthly_stats(out, rain).drop(outliers.MONTH)
 
 
 def treat_outliers(loaded: DataFrame, compat: bool = False) -> DataFrame:
@@ -59,9 +58,10 @@ def treat_outliers(loaded: DataFrame, compat: bool = False) -> DataFrame:
         df = outliers.rain_streaks(df, config.TARGET)
         df = df.withColumn("key_0", F.month(F.col(order)))
         return df.select(*keys, "key_0", order, *measures, *DERIVED_RAIN)
-    df = outliers.clamp_negative_rain(loaded)
+    # Windows by month first, then those by date: each kind needs one sort.
+    df = _monthly_rain(outliers.clamp_negative_rain(loaded), config.TARGET)
     df = outliers.median_repair(df, other)
-    df = _rain_statistics(df, config.TARGET)
+    df = outliers.rain_streaks(df, config.TARGET)
     return df.select(*keys, order, *measures, *DERIVED_RAIN)
 
 
@@ -74,7 +74,7 @@ def imputed_stage(loaded: DataFrame, seed: int = 0) -> DataFrame:
     df = outliers.clamp_negative_rain(loaded.select(*keys, order, *measures))
     df = outliers.median_repair(df, other)
     df = impute.donor_fill(df, measures, seed=seed)
-    df = _rain_statistics(df, config.TARGET)
+    df = outliers.rain_streaks(_monthly_rain(df, config.TARGET), config.TARGET)
     df = df.withColumn("monthly_rain_std", F.coalesce(F.col("monthly_rain_std"), F.lit(0.0)))
     df = df.withColumn("rainfall_percentile", F.coalesce(F.col("rainfall_percentile"), F.lit(0)))
     return df.select(*keys, order, *measures, *DERIVED_RAIN)

@@ -256,6 +256,7 @@ def test_outlier_stage_shuffles_once(spark, sf_small):
     s = stored.materialize(inputs.station_day_series(spark, sf_small, partitioned=False), run_folder(spark, "test"))
     plan = stages.treat_outliers(by_station(s))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Sort [") <= 4  # windows by month share a sort, and so do windows by date
 
 
 def test_outlier_stage_by_hand(spark):
