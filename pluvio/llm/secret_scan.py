@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.common import GAP, let, text_of
+from pluvio.llm.common import GAP, keep, let, text_of
 
 CANDIDATE = r"[A-Za-z0-9+/=_.~-]{16,}"
 # Words next to secrets, and words next to strings that look alike.
@@ -33,16 +33,16 @@ FEATURES = ["length", "digits", "capitals", "changes", "variety", "vowels", "cov
             "assigned", "quoted"]
 
 
-def candidates(texts: DataFrame, *keep: str) -> DataFrame:
-    """One row for each candidate: the columns `keep`, place (number of its word), value and the features."""
-    rows = texts.select(*keep, F.split(text_of(), GAP).alias("words"))
+def candidates(texts: DataFrame, *carried: str) -> DataFrame:
+    """One row for each candidate: the columns `carried`, place (number of its word), value and the features."""
+    rows = texts.select(*carried, F.split(text_of(), GAP).alias("words"))
     near = lambda w, i, step: F.coalesce(F.get(w, i + step), F.lit(""))
     found = let(F.col("words"), lambda w: F.filter(F.transform(w, lambda x, i: F.when(
         (F.length(x) >= 16) & x.rlike(CANDIDATE), F.struct(
             i.alias("place"), x.alias("word"), F.concat_ws(" ", near(w, i, -3), near(w, i, -2), near(w, i, -1))
             .alias("before"), near(w, i, 1).alias("after")))), F.isnotnull))
-    rows = rows.select(*keep, F.inline(found)).select(
-        *keep, "place", "word", "before", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)))
+    rows = rows.select(*carried, F.inline(found)).select(
+        *carried, "place", "word", "before", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)))
         .alias("value"))
     length = F.length("value")
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / length
@@ -50,7 +50,7 @@ def candidates(texts: DataFrame, *keep: str) -> DataFrame:
     # Where name and value share a word, the name is part of the value: api_key=...
     context = F.concat_ws(" ", lead, F.regexp_extract("value", r"^([A-Za-z_.-]+)=.", 1))
     return rows.select(
-        *keep, "place", "value", length.cast("double").alias("length"), share("[0-9]").alias("digits"),
+        *carried, "place", "value", length.cast("double").alias("length"), share("[0-9]").alias("digits"),
         share("[A-Z]").alias("capitals"),
         share("(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[a-z0-9]|(?<=[0-9])[A-Za-z]").alias("changes"),
         (F.size(F.array_distinct(F.split("value", ""))) / length).alias("variety"), share("(?i)[aeiou]").alias("vowels"),
@@ -99,8 +99,9 @@ def made_up_findings(docs: DataFrame, most: int = 2000) -> DataFrame:
 
 
 def train(findings: DataFrame, trees: int = 30, depth: int = 8, seed: int = 1) -> RandomForestClassificationModel:
-    """Fit the forest on labelled findings (text, label)."""
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates(findings, "label"))
+    """Fit the forest on labelled findings (text, label), which are stored first, as the fit reads them several times."""
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        candidates(keep(findings, "findings"), "label"))
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird").fit(
         rows.select("features", "label"))
 
