@@ -3,7 +3,8 @@
 Pages of a host are ordered by URL path. Each is aligned, line by line, with its neighbours by a longest common
 subsequence; lines that they share are the site's frame and are deleted. A check against the markup follows: a line
 inside elements that never hold main text (menus, headers, footers, forms, adverts, comments) goes even if no neighbour
-has it, and where the markup names the article, its lines are the result: articles may quote the same passage.
+has it, and where the markup names the article, its lines are the result: articles may quote the same passage. Forms
+and elements named like a frame can also be wrapped around the page itself (`has-sidebar`); those don't count.
 
 A line is the text of one block, its white space turned into single spaces. Null and empty pages, and pages without
 any text of their own, give an empty text. Pages without a host are compared with each other.
@@ -12,6 +13,7 @@ any text of their own, give an empty text. Pages without a host are compared wit
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html.parser import HTMLParser
@@ -25,6 +27,7 @@ FRAME = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 FRAME_NAME = re.compile(r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|"
                         r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
                         r"widget|consent|disclaimer|replies|respond)($|[\s_-])", re.I)
+BESIDE = re.compile(r"(^|[\s_-])(comments?|related|replies|respond)($|[\s_-])", re.I)  # may hold articles, never the page
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -38,30 +41,60 @@ class Lines(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, main, frame, hidden
+        # tag, main, frame, hidden, and the numbers of the elements around it that are either frames or wrappers
+        self.open: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = [("", False, False, False, ())]
+        self.unsure: list[tuple[int, ...]] = []  # those numbers for each line
+        self.n_unsure = 0
         self.parts: list[str] = []
         self.feed(html)
         self.close()
         self.end_line()
+        self.settle()
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             self.lines.append((text, *self.open[-1][1:3]))
+            self.unsure.append(self.open[-1][4])
         self.parts = []
 
+    def settle(self) -> None:
+        """Mark the lines in unsure elements, except in wrappers of the page.
+
+        A wrapper holds an article or most of the page's text, and more text than stands outside of all frames.
+        """
+        held, with_main = Counter(), set()
+        for (text, main, frame), around in zip(self.lines, self.unsure):
+            for e in around:
+                held[e] += len(text)
+            if main and not frame:
+                with_main.update(around)
+        half, frames = sum(len(text) for text, _, _ in self.lines) / 2, set(held)
+        for e in sorted(held, key=lambda e: (-held[e], e)):
+            if e in with_main or held[e] > half:
+                free = sum(len(text) for (text, _, frame), around in zip(self.lines, self.unsure)
+                           if not frame and e not in around and frames.isdisjoint(around))
+                if held[e] > free:
+                    frames.remove(e)
+        self.lines = [(text, main, frame or not frames.isdisjoint(around))
+                      for (text, main, frame), around in zip(self.lines, self.unsure)]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
         if tag in VOID:
             return
-        _, main, frame, hidden = self.open[-1]
+        _, main, frame, hidden, unsure = self.open[-1]
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         is_main = tag in MAIN or "main" == dict(attrs).get("role")
         # A header inside an article holds its title.
         is_frame = (tag in FRAME or bool(FRAME_NAME.search(named))) and tag not in ("html", "body") and not (
             main and tag == "header")
-        self.open.append((tag, main or is_main, frame or (is_frame and not is_main), hidden or tag in HIDDEN))
+        is_frame = is_frame and not is_main
+        if is_frame and (tag == "form" or tag not in FRAME) and not BESIDE.search(named):
+            self.n_unsure += 1
+            is_frame, unsure = False, (*unsure, self.n_unsure)
+        self.open.append((tag, main or is_main, frame or is_frame, hidden or tag in HIDDEN, unsure))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:

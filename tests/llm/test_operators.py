@@ -126,6 +126,17 @@ def test_pages_lose_what_their_neighbours_share(spark):
     assert page_text.main_text(lines, [["Home", "Other", "Contact"]]) == "Own"
 
 
+def test_wrappers_of_a_page_are_no_frames():
+    page = ('<form><div class="has-sidebar"><nav>Menu</nav>{}<div class="sidebar">Side</div><div class="comments">'
+            '<article>A reply that is longer than the text itself</article></div></div></form>')
+    for text in ("<article>The text</article>", "<main><div class='nav-open'><article>The text</article></div></main>",
+                 "<p>The text of a page that doesn't name its article, and is long enough to be most of it</p>"):
+        lines = page_text.Lines(page.format(text)).lines
+        assert page_text.main_text(lines, []) == re.sub("<[^>]*>", "", text)
+    beside = '<p>The text of the page</p><div class="widget"><article>Teaser</article></div>'
+    assert page_text.main_text(page_text.Lines(beside).lines, []) == "The text of the page"
+
+
 def test_secrets_go_and_look_alikes_stay(spark):
     rng = random.Random(8)
     fake = "".join(rng.choices("0123456789abcdef", k=40))  # made up for the test
