@@ -1,7 +1,8 @@
 """Main text of web pages, by comparing each page with the nearest ones of its host.
 
 Pages of a host are ordered by URL path. Each is aligned, line by line, with its neighbours by a longest common
-subsequence; lines that they share are the site's frame and are deleted. A check against the markup follows: a line
+subsequence; lines that they share are the site's frame and are deleted. Neighbours are the nearest pages with other
+lines: copies of a page, which would share all of it, and pages without lines are passed over. A check against the markup follows: a line
 inside elements that never hold main text (menus, headers, footers, forms, adverts, comments) goes even if no neighbour
 has it, and where the markup names the article, its lines are the result: articles may quote the same passage. Forms
 and elements named like a frame can also be wrapped around the page itself (`has-sidebar`); those don't count.
@@ -132,23 +133,31 @@ def extract(pages: DataFrame) -> DataFrame:
     path = F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1), F.lit(""))
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, page = None, None
+        # Pages with equal lines wait together for the next page of the host that differs; their markup can differ.
+        before, site, texts, waiting = None, None, [], {}
 
-        def row(page, before, after) -> tuple:
-            near = [[t for t, _, _ in p[3]] for p in (before, after) if p is not None and p[0] == page[0]]
-            text = main_text(page[3], near)
-            return page[1], page[2], text, len(text)
+        def results(after: list[str] | None) -> list[tuple]:
+            near = [other for other in (before, after) if other is not None]
+            found = [(main_text(list(lines), near), names) for lines, names in waiting.items()]
+            return [(page_id, url, text, len(text)) for text, names in found for page_id, url in names]
 
         for batch in batches:
             rows = []
-            for page_id, url, html, site in batch[["page_id", "url", "html", "host"]].itertuples(index=False, name=None):
-                after = (site, page_id, url, Lines(html or "").lines)
-                if page is not None:
-                    rows.append(row(page, before, after))
-                before, page = page, after
+            for page_id, url, html, host in batch[["page_id", "url", "html", "host"]].itertuples(index=False, name=None):
+                lines = tuple(Lines(html or "").lines)
+                if not lines:
+                    rows.append((page_id, url, "", 0))
+                    continue
+                new = [text for text, _, _ in lines]
+                if host != site:
+                    rows += results(None)
+                    before, site, texts, waiting = None, host, new, {}
+                elif new != texts:
+                    rows += results(new)
+                    before, texts, waiting = texts, new, {}
+                waiting.setdefault(lines, []).append((page_id, url))
             yield pd.DataFrame(rows, columns=["page_id", "url", "text", "n_chars"])
-        if page is not None:
-            yield pd.DataFrame([row(page, before, None)], columns=["page_id", "url", "text", "n_chars"])
+        yield pd.DataFrame(results(None), columns=["page_id", "url", "text", "n_chars"])
 
     return (pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
             .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")

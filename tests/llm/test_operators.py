@@ -126,6 +126,15 @@ def test_pages_lose_what_their_neighbours_share(spark):
     assert page_text.main_text(lines, [["Home", "Other", "Contact"]]) == "Own"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>Home</div><p>{}</p><div>Contact</div>"
+    rows = [(1, "http://h.example/a", page.format("One")), (2, "http://h.example/b?x=1", page.format("Two")),
+            (3, "http://h.example/b?x=2", page.format("Two")), (4, "http://h.example/b", ""),
+            (5, "http://h.example/b", page.format("Two")), (6, "http://g.example/", page.format("Two"))]
+    got = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert {r.page_id: r.text for r in got} == {1: "One", 2: "Two", 3: "Two", 4: "", 5: "Two", 6: "Home\nTwo\nContact"}
+
+
 def test_wrappers_of_a_page_are_no_frames():
     page = ('<form><div class="has-sidebar"><nav>Menu</nav>{}<div class="sidebar">Side</div><div class="comments">'
             '<article>A reply that is longer than the text itself</article></div></div></form>')
