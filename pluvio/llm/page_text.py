@@ -16,8 +16,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from html.parser import HTMLParser
+from math import isqrt
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -113,9 +113,48 @@ class Lines(HTMLParser):
 
 
 def shared_lines(page: list[str], other: list[str]) -> set[int]:
-    """Places of the lines of `page` that align with equal lines of `other`."""
-    blocks = SequenceMatcher(None, page, other, autojunk=False).get_matching_blocks()
-    return {i for b in blocks for i in range(b.a, b.a + b.size)}
+    """Places of the lines of `page` in a longest common subsequence with `other`.
+
+    A row of the usual table is one number: bit j is 0 where line j of `other` makes the subsequence longer. Only every
+    so many rows are stored, and those between are computed again on the way back.
+    """
+    start = end = 0
+    while start < min(len(page), len(other)) and page[start] == other[start]:
+        start += 1
+    while end < min(len(page), len(other)) - start and page[-1 - end] == other[-1 - end]:
+        end += 1
+    found = {*range(start), *range(len(page) - end, len(page))}
+    both = set(page[start:len(page) - end]) & set(other[start:len(other) - end])
+    places = [i for i in range(start, len(page) - end) if page[i] in both]
+    others = [line for line in other[start:len(other) - end] if line in both]
+    bits, full = dict.fromkeys(both, 0), (1 << len(others)) - 1
+    for j, line in enumerate(others):
+        bits[line] |= 1 << j
+
+    def below(row: int, i: int) -> int:
+        hit = row & bits[page[i]]
+        return (row + hit | row - hit) & full
+
+    row, stored, step = full, [], isqrt(len(places)) + 1
+    for k, i in enumerate(places):
+        if k % step == 0:
+            stored.append(row)
+        row = below(row, i)
+    left = len(others)
+    for block in reversed(range(len(stored))):
+        part, rows = places[block * step:(block + 1) * step], [stored[block]]
+        for i in part:
+            rows.append(below(rows[-1], i))
+        k = len(part)
+        while k and left:
+            if rows[k] >> left - 1 & 1:
+                left -= 1
+                continue
+            k -= 1
+            if rows[k] >> left - 1 & 1:
+                found.add(part[k])
+                left -= 1
+    return found
 
 
 def main_text(lines: list[tuple[str, bool, bool]], neighbours: list[list[str]]) -> str:

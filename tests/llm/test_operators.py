@@ -135,6 +135,20 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.page_id: r.text for r in got} == {1: "One", 2: "Two", 3: "Two", 4: "", 5: "Two", 6: "Home\nTwo\nContact"}
 
 
+def test_lines_align_by_a_longest_common_subsequence():
+    page, other = "Menu A1 Search A2 Login A3 Q1 Q2".split(), "Q1 Q2 Menu B1 Search B2 Login".split()
+    assert page_text.shared_lines(page, other) == {0, 2, 4}
+    rng = random.Random(9)
+    for _ in range(300):
+        a, b = ([rng.choice("abcdef") for _ in range(rng.randrange(20))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        got, rest = sorted(page_text.shared_lines(a, b)), iter(b)
+        assert len(got) == longest[-1][-1] and all(a[i] in rest for i in got)
+
+
 def test_wrappers_of_a_page_are_no_frames():
     page = ('<form><div class="has-sidebar"><nav>Menu</nav>{}<div class="sidebar">Side</div><div class="comments">'
             '<article>A reply that is longer than the text itself</article></div></div></form>')
