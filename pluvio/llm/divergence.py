@@ -1,9 +1,10 @@
 """Quality rules that compare each text's histograms with those of its language.
 
-A document's characters are counted by class and its common words one by one. The same counts over all documents of a
+A document's characters are counted by class, its common words one by one and all its other words together. The same counts over all documents of a
 language are the references. A text is dropped if the Jensen-Shannon distance of either histogram to its reference is
-too large. Two guards keep short texts from being judged on noise: the histograms count only from a least number of
-words, and the word histogram only with a least number of common words.
+too large. To keep short texts from being judged on noise, the histograms count only from a least number of words.
+A text without any common word is about 0.37 from a language where these are a quarter of all words, and further where
+they are more; the limit lies below that.
 
 Null texts have no words. Documents without a language share a reference. Everything is DataFrame expressions.
 """
@@ -73,7 +74,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
         common = F.array_join(F.transform(F.filter(found, lambda w: w.isin(*codes)), lambda w: code[w]), "")
         return F.struct(F.size(found).cast("long").alias("n_words"),
                         F.length(F.array_join(found, "")).cast("long").alias("word_chars"), repeated_words(found).alias("n_repeat_words"),
-                        let(common, lambda s: F.array(*[count_of(s, c) for c in codes.values()])).alias("common"))
+                        let(common, lambda s: F.array(*[count_of(s, c) for c in codes.values()],
+                                                      F.size(found) - F.length(s))).alias("common"))
 
     counted = docs.select(
         "doc_id", "lang", F.length(text).alias("n_chars"), let(F.filter(F.split(text, GAP), lambda w: w != ""), rows)
@@ -97,32 +99,36 @@ def divergence(counts: Column, reference: Column) -> Column:
             lambda x: 0.5 * (part(x["a"], (x["a"] + x["b"]) / 2) + part(x["b"], (x["a"] + x["b"]) / 2)))))))))
 
 
-def distances(counts: DataFrame, known: DataFrame, least_words: int, least_common: int) -> DataFrame:
-    """`counts` with class_distance and common_distance from the sums over `known` of the same language."""
-    width = {"classes": len(CLASSES) + 1, "common": len(set(COMMON_WORDS))}
-    references = known.groupBy(F.col("lang").alias("of")).agg(
+def references(known: DataFrame) -> DataFrame:
+    """of (the language), all_classes and all_common: the sums over `known`."""
+    width = {"classes": len(CLASSES) + 1, "common": len(set(COMMON_WORDS)) + 1}
+    return known.groupBy(F.col("lang").alias("of")).agg(
         *[F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(f"all_{c}") for c, n in width.items()])
+
+
+def distances(counts: DataFrame, known: DataFrame, least_words: int) -> DataFrame:
+    """`counts` with class_distance and common_distance from the references `known` of the same language."""
     enough = F.col("n_words") >= least_words
-    n_common = F.aggregate("common", F.lit(0), lambda a, b: a + b)
-    return counts.join(references, F.col("lang").eqNullSafe(F.col("of")), "left").select(
+    return counts.join(known, F.col("lang").eqNullSafe(F.col("of")), "left").select(
         counts["*"], F.when(enough, divergence(F.col("classes"), F.col("all_classes"))).alias("class_distance"),
-        F.when(enough & (n_common >= least_common), divergence(F.col("common"), F.col("all_common")))
-        .alias("common_distance"))
+        F.when(enough, divergence(F.col("common"), F.col("all_common"))).alias("common_distance"))
 
 
-def judge(docs: DataFrame, most_class: float = 0.15, most_common: float = 0.6, least_words: int = 50,
-          least_common: int = 30) -> DataFrame:
-    """The counts of every document, base_failed, both distances (null where a guard holds) and kept.
+def judge(docs: DataFrame, most_class: float = 0.15, most_common: float = 0.35, least_words: int = 50) -> DataFrame:
+    """The counts of every document, base_failed, both distances (null for short texts) and kept.
 
     The references are taken twice: over all documents, then over those near the first references, so that much junk
-    in a language doesn't pass for its normal text.
+    in a language doesn't pass for its normal text. A language without texts near its first reference keeps that one.
     """
     counts = keep(text_counts(docs), "divergence")
-    near = distances(counts, counts, least_words, least_common).filter(F.col("class_distance") <= most_class)
+    first = keep(references(counts), "divergence")
+    near = references(distances(counts, first, least_words).filter(F.col("class_distance") <= most_class))
+    second = keep(first.alias("f").join(near.alias("n"), F.col("f.of").eqNullSafe(F.col("n.of")), "left").select(
+        "f.of", *[F.coalesce(f"n.{c}", f"f.{c}").alias(c) for c in ("all_classes", "all_common")]), "divergence")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     near_class = F.coalesce("class_distance", F.lit(0.0)) <= most_class
     near_common = F.coalesce("common_distance", F.lit(0.0)) <= most_common
-    return (distances(counts, near, least_words, least_common)
+    return (distances(counts, second, least_words)
             .withColumn("base_failed", failed).withColumn("kept", ~failed & near_class & near_common)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     "kept", "class_distance", "common_distance"))

@@ -77,6 +77,18 @@ def test_counts_of_the_base_rules(spark):
         assert r.base_failed == (len(found) < 50 or 2 * len(repeated) > len(found))
 
 
+def test_long_texts_are_judged_by_their_words(spark):
+    rng = random.Random(10)
+    new = lambda: "".join(rng.choices("abcdefghijklmnop", k=5))  # made up for the test
+    texts = [" ".join(rng.choice(["the", "of", "and", "to", "in"]) if rng.random() < 0.35 else new() for _ in range(200))
+             for _ in range(30)]
+    texts += [" ".join(new() for _ in range(200)), " ".join(new() for _ in range(60)), " ".join(new() for _ in range(60)).upper()]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 31, "en").otherwise("none is typical"))
+    got = {r.doc_id: r for r in divergence.judge(docs).collect()}
+    assert len(got) == 33 and all(got[i].kept == (i < 30) for i in got)
+    assert all(r.class_distance is not None and r.common_distance is not None for r in got.values())
+
+
 def test_quality_learns_only_from_labels_that_are_not_held_out(spark):
     rng = random.Random(5)
     texts = [" ".join(words(rng, 80)) if i % 2 else " ".join(w.upper() + "!!" for w in words(rng, 80)) for i in range(300)]
