@@ -9,7 +9,7 @@ Sketches only tell which texts may be similar. Those are gathered in clusters, a
 shingle sets are compared exactly, in tiles of bounded size. Texts with equal sets are compared once, however many.
 
 Texts of fewer than five words have one shingle, all their words. Null and empty texts, and those without words, are
-similar to none.
+similar to none. Rows with the same doc_id are one document.
 """
 
 from __future__ import annotations
@@ -150,7 +150,8 @@ def exact_links(docs: DataFrame, clusters: DataFrame, similarity: float, n: int,
     linked to. Large clusters are cut into tiles of some `tile` texts, and each pair of tiles is one task's group.
     """
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    members = docs.select(F.col("doc_id").alias("rep"), "text").join(clusters.join(sizes, "cluster"), "rep")
+    members = (docs.select(F.col("doc_id").alias("rep"), "text").join(clusters.join(sizes, "cluster"), "rep")
+               .dropDuplicates(["rep"]))
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,7 +194,7 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, reca
     """
     found = keep(sketches(docs, n), "sketches")
     reps = keep(found.filter("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "sketch")).alias("r"), F.count("*").alias("copies"))
+        F.min(F.struct("doc_id", "sketch")).alias("r"), F.count_distinct("doc_id").alias("copies"))
         .select("set_id", F.col("r.doc_id").alias("rep"), "copies", "r.sketch"), "sketches")
     clusters = components(similar_sketches(reps, similarity, recall, depth, bucket))
     clusters = clusters.join(reps, F.col("node") == F.col("rep")).select("rep", F.col("component").alias("cluster"), "copies")
@@ -210,4 +211,4 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, n: int = 5, reca
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The documents without near duplicates: of each class, the one with the smallest id stays as it is."""
     others = similar_documents(docs, **options).filter("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)

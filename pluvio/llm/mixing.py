@@ -60,10 +60,16 @@ def sainte_lague(votes: DataFrame, block: int) -> DataFrame:
         (F.first("sure") + F.sum((F.col("place") <= F.col("open")).cast("long"))).alias("blocks"))
 
 
-def mix(docs: DataFrame, seed: int = 1, most: int = 3, block: int = 32, shard_words: int = 1_000_000) -> DataFrame:
-    """doc_id, size, source_size, target and taken (words that the mix takes, repeats counted) for every document."""
-    sizes = keep(docs.select("doc_id", "source", F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size")),
+def mix(docs: DataFrame, seed: int = 1, most: int = 3, block: int = 32, shard_words: int = 1_000_000,
+        whole_rows: bool = False) -> DataFrame:
+    """doc_id, size, source_size, target and taken (words that the mix takes, repeats counted) for every document.
+
+    With `whole_rows`, also the document itself, as the struct `row`.
+    """
+    own = [F.struct(*docs.columns).alias("row")] if whole_rows else []
+    sizes = keep(docs.select("doc_id", "source", F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size"), *own),
                  "mixing")
+    own = ["row"] if whole_rows else []
     total = sizes.agg(F.sum("size")).first()[0] or 0
     dealt = sizes.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(total // shard_words + 1)))
     # One row for each source and shard, under a name that is never null.
@@ -76,24 +82,25 @@ def mix(docs: DataFrame, seed: int = 1, most: int = 3, block: int = 32, shard_wo
     cells = cells.join(sainte_lague(cells.select("shard", "cell", "votes"), block), ["shard", "cell"], "left").select(
         "shard", "cell", "cell_size", "source_size", "target",
         F.least(F.coalesce("blocks", F.lit(0)) * block, most * F.col("cell_size")).alias("words"))
-    order = Window.partitionBy("shard", "cell").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
+    order = Window.partitionBy("shard", "cell").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size").rowsBetween(
+        Window.unboundedPreceding, 0)
     size, rounds = F.col("size"), F.floor(F.col("words") / F.greatest("cell_size", F.lit(1)))
     rest = F.col("words") - rounds * F.col("cell_size") - (F.sum("size").over(order) - size)
-    return dealt.select("doc_id", "size", "shard", cell).join(cells, ["shard", "cell"]).select(
+    return dealt.select("doc_id", "size", "shard", cell, *own).join(cells, ["shard", "cell"]).select(
         "doc_id", "size", "source_size", "target",
-        (rounds * size + F.greatest(F.lit(0), F.least(size, rest))).cast("long").alias("taken"))
+        (rounds * size + F.greatest(F.lit(0), F.least(size, rest))).cast("long").alias("taken"), *own)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: as many whole copies as it takes, and the piece where a block ends within a text."""
-    taken = mix(docs, **options).filter("taken > 0").select("doc_id", "size", "taken")
+    taken = mix(docs, whole_rows=True, **options).filter("taken > 0")
     whole, rest = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     # Pieces of one word each, with the white space before it, so that the words of a piece keep their spacing.
-    words = F.split("text", rf"(?<={WORD[:-1]})(?={GAP[:-1]})")
+    words = F.split("row.text", rf"(?<={WORD[:-1]})(?={GAP[:-1]})")
     piece = F.array_join(F.slice(words, F.lit(1), rest.cast("int")), "")
-    copies = F.concat(F.array_repeat(F.col("text"), whole.cast("int")),
+    copies = F.concat(F.array_repeat(F.col("row.text"), whole.cast("int")),
                       F.when(rest > 0, F.array(piece)).otherwise(F.array().cast("array<string>")))
-    rows = docs.join(taken, "doc_id").withColumn("text", F.explode(copies))
+    rows = taken.select("row", F.explode(copies).alias("piece")).select("row.*", "piece").withColumn("text", F.col("piece"))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)

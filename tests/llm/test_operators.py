@@ -45,6 +45,24 @@ def test_similarity_join_finds_every_link(spark):
         " long", "").replace(" string", "").split(", ")
 
 
+def test_repeated_rows_are_one_document(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = documents(spark, [text, text + " more", "something else"])
+    twice = docs.union(docs)
+    assert {(r.doc_id, r.class_id, r.n_links) for r in jaccard_join.similar_documents(twice).collect()} == {
+        (0, 0, 1), (1, 0, 1), (2, 2, 0)}
+    assert sorted(r.doc_id for r in jaccard_join.one_of_each(twice).collect()) == [0, 2]
+
+
+def test_repeated_rows_stay_within_the_mix(spark):
+    docs = documents(spark, [" ".join(f"w{i}" for i in range(64))] * 3)
+    twice = docs.union(docs)
+    taken = mixing.mix(twice).agg(F.sum("taken")).first()[0]
+    rows = mixing.mixed_documents(twice)
+    assert taken == 6 * 64 and rows.select(F.sum(F.size(F.split("text", " ")))).first()[0] == taken
+    assert rows.columns == docs.columns
+
+
 def test_nearest_vectors_are_exact(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(300, 12)))]
