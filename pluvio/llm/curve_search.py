@@ -7,7 +7,7 @@ other block is then looked up by its centre and extent: where nothing can lie wi
 otherwise its vectors are compared too. So no neighbour is lost, also where vectors have no structure to go by; for
 these, all blocks are read.
 
-Vectors that are null, zero, of another length than most, or hold null or non-finite components take no part.
+Vectors that are null, zero, of another length than most, or hold null or non-finite components take no part. Rows with the same vec_id are one vector, the smallest by components.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def usable(vectors: DataFrame) -> DataFrame:
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0))
     length = rows.agg(F.mode(F.size("vector"))).first()[0]
-    return rows.filter(F.size("vector") == F.lit(length))
+    return keep(rows.filter(F.size("vector") == F.lit(length)).groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
 
 
 def blocks_of(rows: DataFrame, curves: int, block: int, seed: int) -> DataFrame:

@@ -78,6 +78,13 @@ def test_nearest_vectors_are_exact(spark):
     assert {r.query_id for r in got} == {0, 100, 200, 300}
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 31)]
+    table = spark.createDataFrame(rows * 2 + rows[:1] * 12, "vec_id long, embedding array<double>")
+    got = curve_search.nearest(table, F.col("vec_id") == 1).collect()
+    assert sorted((r.rank, r.vec_id) for r in got) == [(i, i + 1) for i in range(1, 11)]
+
+
 def test_counts_of_the_base_rules(spark):
     rng = random.Random(4)
     texts = [None, "", "a", "a b", "a b c a b c", "x x x x x", "l\nl\n \nl", "#a |b| $%\tq\x0bz"]
