@@ -63,3 +63,16 @@ def first_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if (new == first).all():
             return first
         first = new
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, share: int = 10_000) -> DataFrame:
+    """`rows` with the columns of `table`, which has one row for each key that occurs, and how often it does as `n`.
+
+    Keys with more than one in `share` of all rows go to every task, at most `share` of them, so that their rows stay
+    where they are; only the others are shuffled. Both inputs are read twice and should be stored.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    often = F.col("n") > total / share
+    frequent, others = F.broadcast(table.filter(often).drop("n")), table.filter(~often).drop("n")
+    return rows.join(frequent, key).unionByName(
+        rows.join(F.broadcast(table.filter(often).select(key)), key, "left_anti").join(others, key))

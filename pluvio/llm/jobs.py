@@ -1,7 +1,7 @@
 """Corpus jobs over a data folder: each reads its whole tables, applies one operator and returns the full result.
 
-Tables: documents (doc_id, text, lang, source, n_chars), labels (doc_id, quality), pages (page_id, url, html) and
-embeddings (vec_id, embedding). Tokenizer files lie in the folder that the environment variable TOKENIZER_DIR names.
+Tables: documents (doc_id, text, lang, source, n_chars), labels (doc_id, quality), pages (page_id, url, html),
+benchmark (item_id, text) and embeddings (vec_id, embedding, label). Tokenizer files lie in the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import (byte_tokens, curve_search, divergence, jaccard_join, mixing, page_text, quality, secret_scan,
-                        token_codes)
+from pluvio.llm import (byte_tokens, curve_search, divergence, importance, jaccard_join, mixing, page_text, quality,
+                        secret_scan, token_codes, vector_codes)
 from pluvio.sources.tables import read_table
 
 
@@ -66,3 +66,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every string that might be a secret, judged by a forest trained on made-up findings in this corpus' words."""
     docs = read_table(spark, data_dir, "documents")
     return secret_scan.report(secret_scan.scan(docs, secret_scan.train(secret_scan.made_up_findings(docs))))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in 16 bytes, with the error of its code and that of all vectors with its label."""
+    return vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the table benchmark."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
