@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import (byte_tokens, curve_search, divergence, importance, jaccard_join, mixing, page_text, quality,
-                        secret_scan, token_codes, vector_codes)
+from pluvio.llm import (byte_tokens, curve_search, divergence, importance, jaccard_join, lm_scores, mixing, page_text,
+                        quality, secret_scan, token_codes, vector_codes)
 from pluvio.sources.tables import read_table
 
 
@@ -73,6 +73,11 @@ def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_codes.compress(read_table(spark, data_dir, "embeddings"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, for a model that learns from nine in ten of them."""
+    return lm_scores.score(read_table(spark, data_dir, "documents"), byte_ranks())
+
+
 def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the documents, drawn by how much their words resemble those of the table benchmark."""
     return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -8,7 +8,7 @@ from pluvio.llm import jobs
 
 TABLES = {"documents": "doc_id long, text string, lang string, source string, n_chars long",
           "labels": "doc_id long, quality int, toxic int", "pages": "page_id long, url string, html string",
-          "embeddings": "vec_id long, embedding array<float>, label int"}
+          "embeddings": "vec_id long, embedding array<float>, label int", "benchmark": "item_id long, text string"}
 
 
 @pytest.fixture(scope="module")
@@ -20,6 +20,7 @@ def folder(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", ["near_duplicates", "quality_scores", "page_texts", "quality_rules", "token_digests",
-                                 "nearest_vectors", "source_mix", "token_files", "secret_findings"])
+                                 "nearest_vectors", "source_mix", "token_files", "secret_findings", "vector_code_table",
+                                 "language_model_scores", "importance_ranks"])
 def test_empty(spark, folder, job):
     assert getattr(jobs, job)(spark, folder).collect() == []
