@@ -42,31 +42,31 @@ def split_weights(flat: np.ndarray, v: int, w: int, d: int) -> dict[str, np.ndar
 class Counts:
     """What counts say of the next id: log-probabilities of its group and, for each group, of the member.
 
-    The first rows are by the id before. The others are for frequent beginnings of words: row `rows[i]` follows the row
-    and the id that `steps[i]` names as row * ids + id; `steps` is sorted.
+    The first rows are by the id before, the others are for frequent beginnings of words: `next_row[row, id]` is the row
+    that holds behind an id that came at `row`.
     """
 
     groups: np.ndarray
     members: np.ndarray
-    steps: np.ndarray
-    rows: np.ndarray
+    next_row: np.ndarray
 
     @classmethod
-    def of(cls, chances: np.ndarray, steps: dict[int, int]) -> Counts:
+    def of(cls, chances: np.ndarray, steps: dict[tuple[int, int], int]) -> Counts:
+        """`steps` names the rows of beginnings by the row and the id that lead to them."""
         by_group = chances.reshape(len(chances), -1, GROUP)
         groups = by_group.sum(axis=2)
-        order = sorted(steps)
+        next_row = np.tile(np.arange(chances.shape[1], dtype=np.uint16), (len(chances), 1))
+        for (row, i), to in steps.items():
+            next_row[row, i] = to
         return cls(np.log(groups).astype(np.float32), np.log(by_group / groups[:, :, None]).astype(np.float32).reshape(-1, GROUP),
-                   np.array(order, np.int64), np.array([steps[k] for k in order], np.int64))
+                   next_row)
 
     def rows_of(self, seen: np.ndarray) -> np.ndarray:
         """The row for each place of some windows of ids."""
-        rows = seen.copy()
-        for i in range(1, seen.shape[1] if len(self.steps) else 0):
-            step = rows[:, i - 1] * self.groups.shape[1] * GROUP + seen[:, i]
-            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
-            rows[:, i] = np.where(self.steps[at] == step, self.rows[at], seen[:, i])
-        return rows
+        rows, flat = seen.T.copy(), self.next_row.ravel()
+        for i in range(1, len(rows)):
+            rows[i] = flat.take(rows[i - 1] * self.next_row.shape[1] + rows[i])
+        return rows.T
 
 
 def smoothed(counts: np.ndarray, towards: np.ndarray, weight: float = 5.0) -> np.ndarray:
@@ -78,7 +78,8 @@ def exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """exp(x), and its sums over the last axis. Values are held within a range where neither can overflow."""
     np.minimum(x, np.float32(60), out=x)
     np.exp(x, out=x)
-    return x, x @ np.ones(x.shape[-1], np.float32) + np.float32(1e-30)
+    total = x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], np.float32)
+    return x, total.reshape(x.shape[:-1]) + np.float32(1e-30)
 
 
 def sums_by(key: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
@@ -99,8 +100,8 @@ class Model:
         self.w = split_weights(self.flat, self.v, window, d)
         self.hidden = np.triu(np.full((window, window), -1e9, np.float32), 1)  # later places
 
-    def forward(self, seen: np.ndarray, following: np.ndarray) -> dict[str, np.ndarray]:
-        """All steps for windows of ids and, of each place, the id that follows. Places lie in one row after another."""
+    def attend(self, seen: np.ndarray) -> dict[str, np.ndarray]:
+        """What each place of some windows of ids knows of itself and of those before, as `h`; one row for each place."""
         w, (n, window), f = self.w, seen.shape, {}
         by_window = lambda a: a.reshape(n, window, self.d)
         f["x"] = (w["ids"].take(seen, axis=0) + w["places"][:window]).reshape(-1, self.d)
@@ -110,31 +111,37 @@ class Model:
         f["p"], f["p_sum"] = exponentials(scores)
         f["c"] = (f["p"] @ f["v"] / f["p_sum"][..., None]).reshape(-1, self.d)
         f["h"] = np.tanh(f["x"] + f["c"] @ w["out"])
-        rows, following = self.counts.rows_of(seen).ravel(), following.ravel()
-        f["group"], f["member"] = following >> GROUP_BITS, following & GROUP - 1
-        f["hg"] = f["h"] + w["group"].take(f["group"], axis=0)
-        f["to_group"] = f["h"] @ w["to_group"]
-        f["to_group"] += self.counts.groups.take(rows, axis=0)
-        f["to_member"] = f["hg"] @ w["to_member"]
-        f["to_member"] += self.counts.members.take(rows * (self.v // GROUP) + f["group"], axis=0)
         return f
 
-    def chances(self, seen: np.ndarray, following: np.ndarray, first_groups: int) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log-probabilities of each following id, and of any id of the first groups in its place."""
-        f, row, total = self.forward(seen, following), np.arange(seen.size), np.zeros(seen.size, np.float32)
-        for scores, right in ((f["to_member"], f["member"]), (f["to_group"], f["group"])):
+    def predict(self, h: np.ndarray, rows: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Scores of the groups, and of the members of each following id's group; those ids' members and groups."""
+        group = following >> GROUP_BITS
+        to_group = h @ self.w["to_group"]
+        to_group += self.counts.groups.take(rows, axis=0)
+        to_member = (h + self.w["group"].take(group, axis=0)) @ self.w["to_member"]
+        to_member += self.counts.members.take(rows * (self.v // GROUP) + group, axis=0)
+        return to_group, to_member, group, following & GROUP - 1
+
+    def chances(self, seen: np.ndarray, following: np.ndarray, counts: np.ndarray, first_groups: int
+                ) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log-probabilities of each following id that counts, and of any id of the first groups in its place."""
+        h, rows = self.attend(seen)["h"], self.counts.rows_of(seen)
+        to_group, to_member, group, member = self.predict(h[counts.ravel()], rows[counts], following[counts])
+        row, total = np.arange(len(group)), np.zeros(len(group), np.float32)
+        for scores, right in ((to_member, member), (to_group, group)):
             total += scores.ravel().take(row * scores.shape[1] + right)
             e, e_sum = exponentials(scores)
             total -= np.log(e_sum)
         first = (np.arange(e.shape[1]) < first_groups).astype(np.float32)
-        return total.reshape(seen.shape), np.log((e @ first + np.float32(1e-30)) / e_sum).reshape(seen.shape)
+        return total, np.log((e @ first + np.float32(1e-30)) / e_sum)
 
     def gradient(self, seen: np.ndarray, following: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss over the places that count, flat."""
-        w, f, row = self.w, self.forward(seen, following), np.arange(seen.size)
+        w, f, row = self.w, self.attend(seen), np.arange(seen.size)
+        to_group, to_member, group, member = self.predict(f["h"], self.counts.rows_of(seen).ravel(), following.ravel())
         share = (counts / max(1, counts.sum())).astype(np.float32).reshape(-1, 1)
         errors = []
-        for scores, right in ((f["to_group"], f["group"]), (f["to_member"], f["member"])):
+        for scores, right in ((to_group, group), (to_member, member)):
             d, total = exponentials(scores)
             d /= total[:, None]
             d[row, right] -= 1
@@ -151,9 +158,9 @@ class Model:
         flat = lambda a: a.reshape(-1, self.d)
         dq, dk, dv = flat(ds @ f["k"]), flat(ds.transpose(0, 2, 1) @ f["q"]), flat(p.transpose(0, 2, 1) @ dc)
         dx = dz + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        g = {"to_group": f["h"].T @ dg, "to_member": f["hg"].T @ dm, "out": f["c"].T @ dz, "query": f["x"].T @ dq,
-             "key": f["x"].T @ dk, "value": f["x"].T @ dv, "places": np.zeros_like(w["places"]),
-             "ids": sums_by(seen.ravel(), dx, self.v), "group": sums_by(f["group"], by_member, self.v // GROUP)}
+        g = {"to_group": f["h"].T @ dg, "to_member": (f["h"] + w["group"][group]).T @ dm, "out": f["c"].T @ dz,
+             "query": f["x"].T @ dq, "key": f["x"].T @ dk, "value": f["x"].T @ dv, "places": np.zeros_like(w["places"]),
+             "ids": sums_by(seen.ravel(), dx, self.v), "group": sums_by(group, by_member, self.v // GROUP)}
         g["places"][:seen.shape[1]] = dx.reshape(*seen.shape, self.d).sum(axis=0)
         return np.concatenate([g[name].ravel() for name in SHAPES])
 
@@ -192,6 +199,6 @@ def log_chances(model: Model, ids: np.ndarray, first: np.ndarray, predicted: np.
     out = np.zeros((2, len(ids)), np.float32)
     for lo in range(0, len(seen), batch):
         places, count = seen[lo:lo + batch], counts[lo:lo + batch]
-        for total, found in zip(out, model.chances(ids[places], ids[places + 1], first_groups)):
-            total[places[count]] = found[count]
+        for total, found in zip(out, model.chances(ids[places], ids[places + 1], count, first_groups)):
+            total[places[count]] = found
     return out[0], out[1]

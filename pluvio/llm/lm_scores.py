@@ -4,8 +4,9 @@ Texts are words in small ASCII letters and an end. A causal self-attention model
 chance from the ids before it; overlapping windows score each id once. A share of each word's chance comes from its
 frequency in the corpus, so that a rare word whose parts are unusual is worth at least that.
 
-Words, and pairs of ids, are counted over all training texts; the attention weights learn from every 16th window. Tasks
-learn from their own windows, and Spark averages their weights after every round.
+Words are counted over all training texts. The attention weights, and what follows an id, are learned from every 16th
+run of 64 words, with texts one after another. Tasks learn from their own windows, and Spark averages their weights
+after every round.
 
 Null and empty texts hold the end alone. Rows that repeat a doc_id are scored each. Long texts are scored whole, window
 by window. Without training texts all words are unknown.
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,7 @@ from pluvio.llm.attention import GROUP, Counts, Model, fresh_weights, log_chance
 from pluvio.llm.common import keep, text_of
 
 END = b""  # stands among words for the end of a text
-COMMON_WORDS = 2**18  # each of them makes up more than one in as many words, so there cannot be more
+COMMON_WORDS = 2**20  # each of them makes up more than one in as many words, so there cannot be more
 
 
 class Subwords(dict):
@@ -41,7 +42,8 @@ class Subwords(dict):
     def __init__(self, ranks: dict[bytes, int], pieces: int = 1000):
         super().__init__()
         ranks = {piece: rank for piece, rank in ranks.items() if rank < pieces}
-        self.encoding = tiktoken.Encoding("subwords", pat_str=r"[\s\S]{1,64}", mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("subwords", pat_str=" [^ ]{0,63}|[^ ]{1,64}", mergeable_ranks=ranks,
+                                          special_tokens={})
         begins = [rank for piece, rank in ranks.items() if piece.startswith(b" ")]
         inside = [rank for piece, rank in ranks.items() if not piece.startswith(b" ")]
         self.first_groups = len(begins) // GROUP + 1
@@ -50,16 +52,24 @@ class Subwords(dict):
         self.id_of[inside] = self.first_groups * GROUP + np.arange(len(inside))
         self.size = (self.first_groups + -(-len(inside) // GROUP)) * GROUP
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= 400_000:
-            self.clear()
-        found = self.encoding.encode_ordinary(" " + word.decode("utf-8", "replace")) if word else None
-        ids = self[word] = (self.id_of[found] if found else np.zeros(1, np.uint16)).tobytes()
-        return ids
+    def add(self, words: list[bytes]) -> None:
+        """Encode new words, all at once; each has one id that begins a word, its first."""
+        text = b" " + b" ".join(words)
+        ids = self.id_of[self.encoding.encode_to_numpy(text.decode("utf-8", "replace"), disallowed_special=())]
+        first = 2 * np.flatnonzero(ids < self.first_groups * GROUP)
+        data = ids.tobytes()
+        self.update(zip(words, map(data.__getitem__, map(slice, first.tolist(), [*first[1:].tolist(), len(data)]))))
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words behind an end, and the number of ids of each word."""
-        parts = list(map(self.__getitem__, words))
+        if len(self) > 400_000:
+            self.clear()
+        self[END] = b"\0\0"
+        parts = list(map(self.get, words))
+        new = {word for word, part in zip(words, parts) if part is None}
+        if new:
+            self.add(list(new))
+            parts = list(map(self.__getitem__, words))
         return (np.frombuffer(b"\0\0" + b"".join(parts), np.uint16).astype(np.int64),
                 np.fromiter(map(len, parts), np.int64, len(parts)) // 2)
 
@@ -81,6 +91,7 @@ class Settings:
     window: int = 24
     step: int = 20
     d: int = 16
+    run: int = 64
     every: int = 16
     rounds: int = 3
     beginnings: int = 4096
@@ -95,19 +106,22 @@ def gather(texts: DataFrame, settings: Settings) -> DataFrame:
         pairs = np.zeros(subwords.size**2, np.int64)
         word_rows = lambda: pd.DataFrame({"word": list(counts), "pair": None, "n": list(counts.values()), "windows": None})
         for batch in batches:
-            words, sizes = words_of(batch["text"])
+            words = words_of(batch["text"])[0]
             counts.update(words)
             if len(counts) > 500_000:
                 yield word_rows()
                 counts.clear()
-            ids, lengths = subwords.encode(words)
-            pairs += np.bincount(ids[:-1] * subwords.size + ids[1:], minlength=len(pairs))
-            ends = np.add.reduceat(lengths, np.cumsum(sizes) - sizes)
-            seen, valid = windows_of(np.cumsum(ends) - ends, ends, settings.window, settings.window)
-            some = slice(-at % settings.every, None, settings.every)
-            at += len(seen)
-            windows = np.column_stack([ids[seen[some]], ids[seen[some, -1] + 1], valid[some].sum(axis=1)])
-            yield pd.DataFrame({"word": None, "pair": None, "n": len(windows), "windows": [windows.astype("<u2").tobytes()]})
+            runs = [words[lo:lo + settings.run] for lo in range(at, len(words), settings.run * settings.every)]
+            at = max(0, at + len(runs) * settings.run * settings.every - len(words))
+            if runs:
+                ids, lengths = subwords.encode([word for run in runs for word in run])
+                sizes = np.add.reduceat(lengths, np.cumsum([0, *map(len, runs[:-1])]))
+                first = 1 + np.cumsum(sizes) - sizes  # the first id of a run is seen only
+                seen, valid = windows_of(first, sizes - 1, settings.window, settings.window)
+                pairs += np.bincount((ids[seen] * subwords.size + ids[np.minimum(seen + 1, len(ids) - 1)])[valid],
+                                     minlength=len(pairs))
+                windows = np.column_stack([ids[seen], ids[np.minimum(seen[:, -1] + 1, len(ids) - 1)], valid.sum(axis=1)])
+                yield pd.DataFrame({"word": None, "pair": None, "n": len(windows), "windows": [windows.astype("<u2").tobytes()]})
         yield word_rows()
         yield pd.DataFrame({"word": None, "pair": np.flatnonzero(pairs), "n": pairs[pairs > 0], "windows": None})
 
@@ -118,7 +132,8 @@ def counts_of(pairs: np.ndarray, known: dict[bytes, int], subwords: Subwords, be
     """The chances of the next id by the id before, and by the most frequent beginnings of words of two ids or more."""
     size = len(pairs)
     by_pair = smoothed(pairs, (pairs.sum(axis=0) + 1.0) / (pairs.sum() + size))
-    words = [(tuple(np.frombuffer(subwords[w], np.uint16).tolist()), n) for w, n in known.items() if w != END]
+    ids, lengths = subwords.encode(list(known))
+    words = [(tuple(w.tolist()), n) for w, n in zip(np.split(ids[1:], np.cumsum(lengths)[:-1]), known.values()) if w[0]]
     often = Counter()
     for ids, n in words:
         for k in range(2, len(ids) + 1):
@@ -136,7 +151,7 @@ def counts_of(pairs: np.ndarray, known: dict[bytes, int], subwords: Subwords, be
                 following[row[ids] - size, :begins] += n * next_word / next_word.sum()
     last = [ids[-1] for ids in kept]
     return Counts.of(np.concatenate([by_pair, smoothed(following, by_pair[last])]),
-                     {row[ids[:-1]] * size + ids[-1]: row[ids] for ids in kept})
+                     {(row[ids[:-1]], ids[-1]): row[ids] for ids in kept})
 
 
 def fit(gathered: DataFrame, known: dict[bytes, int], settings: Settings) -> Model:
@@ -205,25 +220,27 @@ def score(docs: DataFrame, ranks: dict[bytes, int], **settings) -> DataFrame:
             # A word's chance: that of its ids, given that a word begins, and that another one begins behind it.
             behind = np.append(begins[word_first[1:]], 0)
             behind[np.cumsum(sizes) - 1] = 0
-            chance = np.exp(np.add.reduceat(log[:-1].astype(np.float64), word_first) - begins[word_first] + behind)
+            log = (np.add.reduceat(log[:-1].astype(np.float64), word_first) - begins[word_first] + behind) / np.log(10)
             c = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
-            rare = c < 0
+            rare, c = c < 0, np.maximum(c, 0)
+            mixed = np.where(c > 0, np.log10(share * c / max(1, total) + (1 - share) * 10**log + 1e-300), np.log10(1 - share) + log)
             by_text = lambda x: np.add.reduceat(np.where(rare, 0, x), text_first)
-            yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "word": None, "n_tokens": sizes,
-                                "n_known": by_text(c > 0), "base": by_text(np.log10((np.maximum(c, 0) + 0.1) / smooth)),
-                                "chance": by_text(np.log10(share * np.maximum(c, 0) / max(1, total) + (1 - share) * chance + 1e-300))})
+            yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "n_tokens": sizes, "n_known": by_text(c > 0),
+                                "base_score": by_text(np.log10((c + 0.1) / smooth)), "score": by_text(mixed),
+                                "word": None, "log": None})
             text = np.repeat(np.arange(len(sizes)), sizes)[rare]
-            yield pd.DataFrame({"row": batch["row"].to_numpy()[text], "doc_id": batch["doc_id"].to_numpy()[text],
-                                "word": [words[i] for i in np.flatnonzero(rare)], "n_tokens": 0, "n_known": 0,
-                                "base": 0.0, "chance": chance[rare]})
+            yield pd.DataFrame({"row": batch["row"].to_numpy()[text], "doc_id": None, "n_tokens": None, "n_known": None,
+                                "base_score": None, "score": None, "word": list(compress(words, rare)), "log": log[rare]})
 
     found = keep(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInPandas(
-        scored, "row long, doc_id long, word binary, n_tokens long, n_known long, base double, chance double"), "lm_parts")
+        scored, """row long, doc_id long, n_tokens long, n_known long, base_score double, score double, word binary,
+                   log float"""), "lm_parts")
     c = F.coalesce("c", F.lit(0))
-    rare = found.filter("word is not null").join(counts.filter(~common), "word", "left").select(
-        "row", "doc_id", "n_tokens", (c > 0).cast("long").alias("n_known"), F.log10((c + 0.1) / smooth).alias("base"),
-        F.log10(share * c / max(1, total) + (1 - share) * F.col("chance") + 1e-300).alias("chance"))
-    return found.filter("word is null").drop("word").unionByName(rare).groupBy("row", "doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"),
-        F.sum("chance").alias("score")).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                                               F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    mixed = F.when(c > 0, F.log10(share * c / max(1, total) + (1 - share) * F.pow(F.lit(10.0), "log"))).otherwise(
+        np.log10(1 - share) + F.col("log"))
+    rare = found.filter("word is not null").select("row", "word", "log").join(counts.filter(~common), "word", "left").select(
+        "row", (c > 0).cast("long").alias("n_known"), F.log10((c + 0.1) / smooth).alias("base_score"), mixed.alias("score"))
+    return found.filter("word is null").drop("word", "log").unionByName(rare, allowMissingColumns=True).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), *[F.sum(x).alias(x) for x in ("n_tokens", "n_known", "base_score", "score")]).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        "base_score", "score")

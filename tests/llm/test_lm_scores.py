@@ -21,14 +21,15 @@ V, WINDOW, D = 64, 6, 4
 def model():
     rng = np.random.default_rng(1)
     chances = attention.smoothed(rng.integers(0, 9, (V + 2, V)), np.full(V, 1 / V))
-    counts = attention.Counts.of(chances, {3 * V + 40: V, V * V + 41: V + 1})
+    counts = attention.Counts.of(chances, {(3, 40): V, (V, 41): V + 1})
     weights = attention.fresh_weights(V, WINDOW, D, 1) + rng.normal(size=attention.fresh_weights(V, WINDOW, D, 1).shape) * 0.3
     return attention.Model(weights.astype(np.float32), counts, WINDOW, D)
 
 
 def test_chances_of_all_ids_add_up_to_one(model):
     seen = np.tile(np.random.default_rng(2).integers(0, V, WINDOW), (V, 1))
-    log, first = model.chances(seen, np.repeat(np.arange(V)[:, None], WINDOW, axis=1), 1)
+    following = np.repeat(np.arange(V)[:, None], WINDOW, axis=1)
+    log, first = (x.reshape(V, WINDOW) for x in model.chances(seen, following, seen >= 0, 1))
     assert np.allclose(np.exp(log).sum(axis=0), 1, atol=1e-5)
     assert np.allclose(np.exp(log[:attention.GROUP]).sum(axis=0), np.exp(first[0]), atol=1e-5)
 
@@ -42,7 +43,7 @@ def test_no_place_sees_a_later_one(model):
     seen, following = np.random.default_rng(3).integers(0, V, (2, 1, WINDOW))
     changed = seen.copy()
     changed[0, 4] = (changed[0, 4] + 1) % V
-    a, b = model.chances(seen, following, 1)[0][0], model.chances(changed, following, 1)[0][0]
+    a, b = (model.chances(x, following, x >= 0, 1)[0] for x in (seen, changed))
     assert np.allclose(a[:4], b[:4]) and not np.allclose(a[4:], b[4:])
 
 
@@ -55,8 +56,8 @@ def test_gradient_is_the_slope_of_the_loss(model):
         for step in (0.01, -0.01):
             flat = model.flat.copy()
             flat[i] += step
-            log = attention.Model(flat, model.counts, WINDOW, D).chances(seen, following, 1)[0]
-            slope.append(-log[counts].mean(dtype=np.float64))
+            log = attention.Model(flat, model.counts, WINDOW, D).chances(seen, following, counts, 1)[0]
+            slope.append(-log.mean(dtype=np.float64))
         assert math.isclose((slope[0] - slope[1]) / 0.02, g[i], abs_tol=3e-3)
 
 
@@ -70,9 +71,8 @@ def test_windows_count_every_place_once():
 def test_scores(spark):
     rng = random.Random(5)
     words = ["The", "of", "Épée", "x-ray", "it's", "\x85", "日本"] + [f"{a}{b}" for a in "abcde" for b in ("ing", "tion", "er")]
-    new_word = lambda: "".join(rng.choices(["on", "ti", "er", "the", "in"], k=5))  # most of them occur once
-    docs = [(i, " \n".join(rng.choices(words, range(len(words), 0, -1), k=rng.randrange(5, 90))) + " " + new_word())
-            for i in range(600)]
+    # Two kinds of texts, so that the words before tell something about the next one.
+    docs = [(i, " \n".join(rng.choices(words[i % 2::2], k=rng.randrange(5, 90)))) for i in range(600)]
     docs += [(600, None), (601, ""), (602, " \t\n"), (603, "unheard-of " * 300), (604, "q" * 5000), docs[0]]
     split = lambda t: (t or "").encode().lower().split() + [b""]
     held = lambda i: zlib.crc32(str(i).encode()) % 10 == 0
@@ -84,7 +84,7 @@ def test_scores(spark):
              sum(math.log10((c[w] + 0.1) / (n + 0.1 * (len(c) + 1))) for w in split(t))) for i, t in docs]
     for got, expected in zip(sorted(rows), sorted(base), strict=True):
         assert tuple(got[:5]) == expected[:5] and math.isclose(got.base_score, expected[5], abs_tol=1e-6)
-        assert got.score < 0
+        assert math.isfinite(got.score) and got.score < 0
     unseen = [r for r in rows if r.held_out]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
