@@ -110,13 +110,16 @@ class WordEncoder(dict):
         self.update((word, self[stem] + self[mark]) for word, (stem, mark) in parts.items())
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set(chain.from_iterable(split))
-        if len(self) + len(words) > 600_000:
+        if len(self) > 600_000:
             self.clear()
-        self.add(words.difference(self))
-        for text_words in split:
-            yield np.frombuffer(b"".join(map(self.__getitem__, text_words)), np.uint32)
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        found = [list(map(self.get, text_words)) for text_words in split]
+        new = {word for text_words, ids in zip(split, found) for word, i in zip(text_words, ids) if i is None}
+        if new:
+            self.add(new)
+            found = (map(self.__getitem__, text_words) for text_words in split)
+        for ids in found:
+            yield np.frombuffer(b"".join(ids), np.uint32)
 
 
 @lru_cache(maxsize=1)
@@ -169,14 +172,20 @@ def starts(segments: DataFrame) -> DataFrame:
 
 
 def read_documents(segments: DataFrame) -> DataFrame:
-    """doc_id, start (ids of all documents before it), n_tokens and ids_crc32 of every stored document."""
+    """doc_id, start (ids of all documents before it), n_tokens and ids_crc32 of every stored document.
+
+    Ids are read where they are stored; only these few numbers meet the starts of their segments.
+    """
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for s in batch.itertuples():
                 ids, ends = unpack(s.levels), np.asarray(s.ends)
                 begins = np.concatenate([[0], ends[:-1]])
-                yield pd.DataFrame({"doc_id": s.doc_ids, "start": s.start + begins, "n_tokens": ends - begins,
+                yield pd.DataFrame({"part": s.part, "segment": s.segment, "doc_id": s.doc_ids, "begin": begins,
+                                    "n_tokens": ends - begins,
                                     "ids_crc32": [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begins, ends)]})
 
-    return segments.join(starts(segments), ["part", "segment"]).mapInPandas(
-        documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = segments.select("part", "segment", "doc_ids", "ends", "levels").mapInPandas(
+        documents, "part int, segment int, doc_id long, begin long, n_tokens long, ids_crc32 long")
+    return found.join(starts(segments), ["part", "segment"]).select(
+        "doc_id", (F.col("start") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32")
