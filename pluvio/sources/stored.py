@@ -6,7 +6,7 @@ instead of from the raw files, and later stages do not re-plan the earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> str:
@@ -28,3 +28,10 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     stored = df.sparkSession.read.parquet(path)
     # Partition columns come back last; keep the original column order.
     return stored.select(*df.columns)
+
+
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching `pattern` whose writing was completed, by the mark that Spark leaves at the end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])

@@ -9,9 +9,7 @@ Restart safety: the checkpoint records which files each batch read. After a stop
 re-runs the last uncommitted batch on the same files; its quarantine partition is overwritten and its merge is a
 maximum, so re-applying it changes nothing. No key is lost or doubled.
 
-Derived tables are refreshed per batch for the buckets (hash of station) the batch touched: rain streaks are
-recomputed for those stations from their stored days, so late days and revisions move the counters of later
-days; the station-day join is recomputed for those buckets from both stored sides.
+`pluvio.streaming.derived` keeps tables current that follow from the ingested ones.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from pluvio import config
 from pluvio.functions.dates import is_midnight_text
-from pluvio.operators import ingest, outliers, upsert
+from pluvio.operators import ingest, upsert
 
 DAILY_KEYS = ["station_id", "date"]
 REPORT_KEYS = ["station_id", "obs_time"]
@@ -101,39 +99,6 @@ def current_reports(spark: SparkSession, target: str, only: DataFrame | None = N
     return upsert.read_latest(spark, target, REPORT_KEYS, ingest.REPORT_ORDER, REPORT_PAYLOAD + ["date"], only)
 
 
-def streaks_handler(stations: DataFrame, daily_target: str, streaks_target: str,
-                    quarantine: str) -> Callable[[DataFrame, int], None]:
-    """Merge the batch, then recompute wet and dry streaks of the stations in it."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_daily_batch(batch, stations, daily_target, quarantine, batch_id)
-        days = current_daily(batch.sparkSession, daily_target, batch.select("station_id").distinct())
-        streaks = outliers.rain_streaks(days.select("station_id", "date", "prcp").repartition("station_id"))
-        upsert.store_batch(streaks.select("station_id", "date", "prcp", "continuous_rain_days", "continuous_dry_days"),
-                           streaks_target, batch_id)
-    return handle
-
-
-def station_day_handler(stations: DataFrame, reports_target: str, daily_target: str, joined_target: str,
-                        quarantine: str) -> Callable[[DataFrame, int], None]:
-    """One handler for the union of both streams: merge each side, then rebuild the joined rows of the stations in
-    the batch from both stored sides."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        reports = batch.filter(F.col("_stream") == "reports").select(*batch.columns).drop("_stream", "time", *[
-            c for c in config.DAILY_COLUMNS])
-        daily = batch.filter(F.col("_stream") == "daily").select(
-            "station_id", "time", *config.DAILY_COLUMNS)
-        merge_report_batch(reports, stations, reports_target, f"{quarantine}/reports", batch_id, midnight_only=True)
-        merge_daily_batch(daily, stations, daily_target, f"{quarantine}/daily", batch_id)
-        touched = batch.select("station_id").distinct()
-        r = current_reports(spark, reports_target, touched).select(
-            "station_id", F.to_date("obs_time").alias("date"), *config.REPORT_MEASURES)
-        d = current_daily(spark, daily_target, touched).select("station_id", "date", *config.DAILY_MEASURES)
-        upsert.store_batch(r.join(d, ["station_id", "date"]).select("station_id", "date", *config.SERIES_MEASURES),
-                           joined_target, batch_id)
-    return handle
-
-
 def union_streams(reports: DataFrame, daily: DataFrame) -> DataFrame:
     """Both raw streams as one, tagged by origin, so one query applies them in a single order."""
     return (reports.withColumn("_stream", F.lit("reports"))

@@ -105,7 +105,7 @@ def test_feature_table_shape(spark):
         d = dt.date(2001, 1, 1) + dt.timedelta(days=i)
         rows.append((1, d, 20.0 + (i % 7), 60.0 + (i % 11), 1000.0 + (i % 5), float((i * 7) % 13)))
     df = spark.createDataFrame(rows, "station_id long, date date, T double, U double, P double, prcp double")
-    imputed = stages._rain_statistics(df, "prcp")
+    imputed = stages.treat_outliers(df)
     feats, _ = stages.engineer_features(imputed)
     assert feats.count() == n - 27
     chans = sequences.sequence_channels(feats.columns)
