@@ -135,28 +135,28 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.station_day_series(spark, data_dir, partitioned=False).na.drop("any")
 
 
-def prepared_tables(spark: SparkSession, data_dir: str, job: str, compat: bool = False) -> dict[str, DataFrame]:
-    """The prepared tables of the station-day series, under a fresh folder of the job."""
-    return prepare(inputs.station_day_series(spark, data_dir, partitioned=False), run_folder(spark, job), compat)
+def prepared_tables(spark: SparkSession, data_dir: str, job: str, compat: bool = False,
+                    run: str | None = None) -> dict[str, DataFrame]:
+    """The prepared tables of the station-day series, under a folder of the job (see `prepare`)."""
+    return prepare(inputs.station_day_series(spark, data_dir, partitioned=False), run_folder(spark, job, run), compat)
 
 
 def prepare(series: DataFrame, out: str, compat: bool = False) -> dict[str, DataFrame]:
     """Run load, outliers (compat only), imputation and features, storing each stage in the folder `out` and continuing
-    from it."""
-    series = stored.materialize(series, f"{out}/series")
-    loaded, dropped = stages.load(series)
-    loaded = stored.materialize(loaded, f"{out}/loaded")
-    tables = {"series": series, "loaded": loaded}
+    from it. Stages that an earlier start completed there are taken over, not computed again."""
+    def stage(name: str, make) -> DataFrame:
+        tables[name] = stored.stage(series.sparkSession, f"{out}/{name}", make)
+        return tables[name]
+
+    tables = {"folder": out}
+    raw = stage("series", lambda: series)
+    loaded = stage("loaded", lambda: stages.load(raw)[0])
     if compat:
-        cleaned = stored.materialize(stages.treat_outliers(by_station(loaded), compat=True), f"{out}/cleaned")
-        imputed = stored.materialize(stages.imputed_stage_compat(by_station(cleaned)), f"{out}/imputed")
-        tables["cleaned"] = cleaned
+        cleaned = stage("cleaned", lambda: stages.treat_outliers(by_station(loaded), compat=True))
+        imputed = stage("imputed", lambda: stages.imputed_stage_compat(by_station(cleaned)))
     else:
-        imputed = stored.materialize(stages.imputed_stage(by_station(loaded)), f"{out}/imputed")
-    features, stats = stages.engineer_features(by_station(imputed), compat=compat)
-    tables["imputed"] = imputed
-    tables["features"] = stored.materialize(features, f"{out}/features")
-    tables["folder"] = out
+        imputed = stage("imputed", lambda: stages.imputed_stage(by_station(loaded)))
+    stage("features", lambda: stages.engineer_features(by_station(imputed), compat=compat)[0])
     return tables
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pluvio.operators import series as series_ops
-from pluvio.sources import tables
+from pluvio.sources import stored, tables
 
 
 def raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -19,3 +19,8 @@ def station_day_series(spark: SparkSession, data_dir: str, partitioned: bool = T
     reports, daily, stations = raw(spark, data_dir)
     s = series_ops.station_day_series(reports, daily, stations)
     return series_ops.by_station(s) if partitioned else s
+
+
+def state(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A name for the present state of some raw tables, for what is stored once and found again."""
+    return "-".join(stored.fingerprint(spark, f"{data_dir.rstrip('/')}/{name}.parquet") for name in names)

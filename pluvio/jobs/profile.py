@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pluvio import config
 from pluvio.jobs import inputs
 from pluvio.jobs.ingest import _merged
-from pluvio.operators import comparison, ingest, profile
+from pluvio.operators import comparison, ingest, profile, quartiles
 from pluvio.plans import stages
 from pluvio.session import run_folder
 from pluvio.sources import stored
@@ -76,6 +76,18 @@ def report_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_profile(clean, cols)
 
 
+def month_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quantile summaries of every station and month, stored once for each state of the raw files."""
+    state = inputs.state(spark, data_dir, "station_reports", "daily_records", "weather_stations")
+    return stored.stage(spark, run_folder(spark, "month_summaries", state), lambda: quartiles.month_summaries(
+        inputs.station_day_series(spark, data_dir, partitioned=False), config.SERIES_MEASURES))
+
+
+def period_quartiles(spark: SparkSession, data_dir: str, first_year: int = 1991, last_year: int = 2020) -> DataFrame:
+    """Quartiles of every measurement by station and calendar month over some years, from the stored summaries."""
+    return quartiles.period_quartiles(month_summaries(spark, data_dir), first_year, last_year)
+
+
 def monthly_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, year and month: rain total, wet and extreme days, missing rain, mean temperature."""
     return profile.monthly_station_summary(inputs.station_day_series(spark, data_dir))

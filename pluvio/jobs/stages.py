@@ -68,9 +68,10 @@ def report(features: DataFrame, samples: DataFrame, channels: int, imputed: Data
 def _write_results(tables: dict) -> tuple[DataFrame, DataFrame]:
     """Cut the samples of the prepared tables and sum up the run; both stored: (samples, report)."""
     out, features = tables["folder"], tables["features"]
-    samples = stored.materialize(sequences_from(features), f"{out}/samples")
-    rep = report(features, samples, len(stages.feature_channels(features)), tables["imputed"])
-    return samples, stored.materialize(rep, f"{out}/report")
+    spark = features.sparkSession
+    samples = stored.stage(spark, f"{out}/samples", lambda: sequences_from(features))
+    return samples, stored.stage(spark, f"{out}/report", lambda: report(
+        features, samples, len(stages.feature_channels(features)), tables["imputed"]))
 
 
 def compat_preparation_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,15 +87,16 @@ def prepare_csv(spark: SparkSession, path: str, compat: bool = False) -> DataFra
     return _write_results(prepare(series, run_folder(spark, "prepare_csv"), compat))[0].drop("station_id")
 
 
-def full_preparation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_preparation_run(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Load and profile, treat outliers, impute, engineer features, cut sequences; store every stage, the
-    samples and the report, and return the stored report."""
-    tables = prepared_tables(spark, data_dir, "full_preparation_run")
-    out = tables["folder"]
-    loaded = tables["loaded"]
-    stored.write_table(stages.treat_outliers(by_station(loaded)), f"{out}/cleaned")
-    measures = stages.measure_columns(loaded)
-    stored.write_table(impute.remaining_gaps(tables["imputed"], measures), f"{out}/remaining_gaps")
+    samples and the report, and return the stored report.
+
+    A run that is given a name can be started again after a stop, and goes on behind the last stage that it completed.
+    A name stands for one input: choose a new one when the raw files have changed."""
+    tables = prepared_tables(spark, data_dir, "full_preparation_run", run=run)
+    out, loaded = tables["folder"], tables["loaded"]
+    stored.stage(spark, f"{out}/cleaned", lambda: stages.treat_outliers(by_station(loaded)))
+    stored.stage(spark, f"{out}/remaining_gaps", lambda: impute.remaining_gaps(tables["imputed"], stages.measure_columns(loaded)))
     return _write_results(tables)[1]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvio.operators.ingest import latest_versions
-from pluvio.sources.stored import finished
+from pluvio.sources.stored import finished, stage
 
 
 def store_batch(rows: DataFrame, target: str, batch_id: int) -> None:
@@ -41,7 +41,7 @@ def stored_rows(spark: SparkSession, target: str, upto: int | None = None) -> Da
     batches = spark.read.parquet(target)
     if upto is not None:
         batches = batches.filter(F.col("batch_id") <= upto)
-    copies = {int(path.rsplit("=", 1)[1]): path for path in finished(spark, f"{target}_merged/upto=*")}
+    copies = {int(path.split("=")[-1].split("/")[0]): path for path in finished(spark, f"{target}_merged/upto=*/*")}
     last = max((n for n in copies if upto is None or n < upto), default=None)
     if last is None:
         return batches
@@ -51,10 +51,8 @@ def stored_rows(spark: SparkSession, target: str, upto: int | None = None) -> Da
 def compact(spark: SparkSession, target: str, batch_id: int, keys: list[str],
             merge: Callable[[DataFrame], DataFrame]) -> None:
     """Store `merge` of all rows up to `batch_id` (rows with a batch_id again), sorted by key, unless that was done."""
-    copy = f"{target}_merged/upto={batch_id}"
-    if not finished(spark, copy):
-        merge(stored_rows(spark, target, batch_id)).repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(
-            "overwrite").parquet(copy)
+    stage(spark, f"{target}_merged/upto={batch_id}", lambda: merge(stored_rows(spark, target, batch_id))
+          .repartitionByRange(*keys).sortWithinPartitions(*keys))
 
 
 def latest(rows: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:

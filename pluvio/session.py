@@ -38,6 +38,7 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the shared storage root. Runs never reuse a folder."""
-    return f"{storage_root(spark)}/pluvio/{job}/{uuid.uuid4().hex}"
+def run_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """A folder for one run of a job, under the shared storage root: a fresh one, or that of the run named `run`, which a
+    later start of the same run finds again."""
+    return f"{storage_root(spark)}/pluvio/{job}/{run or uuid.uuid4().hex}"

@@ -6,6 +6,10 @@ instead of from the raw files, and later stages do not re-plan the earlier ones.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,3 +39,21 @@ def finished(spark: SparkSession, pattern: str) -> list[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def stage(spark: SparkSession, folder: str, make: Callable[[], DataFrame], **options) -> DataFrame:
+    """The table that an earlier start completed in `folder`, or else what `make` gives, stored there.
+
+    Every attempt writes a folder of its own, so one that was stopped is neither read nor in the way.
+    """
+    if not finished(spark, f"{folder}/*"):
+        make().write.options(**options).parquet(f"{folder}/{uuid.uuid4().hex}")
+    return spark.read.parquet(finished(spark, f"{folder}/*")[0])
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a table's files, from their names, sizes and times."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    state = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+    return hashlib.sha256(repr((path, state)).encode()).hexdigest()[:32]

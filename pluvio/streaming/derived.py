@@ -1,4 +1,5 @@
-"""Tables kept current while the raw files stream in: rain streaks, the station-day series and monthly rain statistics.
+"""Tables kept current while the raw files stream in: rain streaks, the station-day series with its quantile summaries, and
+monthly rain statistics.
 
 Each handler merges its batch into the ingested tables, asks these which keys now have another latest version, and
 writes only the rows that follow from them. A day that arrives years late, or a revision, is a change like any other.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pluvio import config
 from pluvio.functions.dates import day_start
 from pluvio.functions.weather import clamp_negative
-from pluvio.operators import ingest, upsert
+from pluvio.operators import ingest, quartiles, upsert
 from pluvio.sources.stored import finished
 from pluvio.streaming.ingest import (DAILY_KEYS, REPORT_KEYS, REPORT_PAYLOAD, current_daily, current_reports,
                                      merge_daily_batch, merge_report_batch)
@@ -96,8 +97,11 @@ def current_streaks(spark: SparkSession, streaks_target: str) -> DataFrame:
 # ------------------------------------------------------------------------------------------------ station-day series
 
 def station_day_handler(stations: DataFrame, reports_target: str, daily_target: str, joined_target: str, quarantine: str,
-                        merge_every: int = 16) -> Handler:
-    """One handler for the union of both streams: merge each side, then join anew the station-days that changed."""
+                        merge_every: int = 16, summaries_target: str | None = None) -> Handler:
+    """One handler for the union of both streams: merge each side, then join anew the station-days that changed.
+
+    With `summaries_target`, the quantile summaries of the months that hold these days are renewed too.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         reports = batch.filter(F.col("_stream") == "reports").drop("_stream", "time", *config.DAILY_COLUMNS)
@@ -112,6 +116,9 @@ def station_day_handler(stations: DataFrame, reports_target: str, daily_target:
         d = current_daily(spark, daily_target, changed).select(*DAILY_KEYS, *config.DAILY_MEASURES)
         joined = r.select("station_id", F.to_date("obs_time").alias("date"), *config.REPORT_MEASURES).join(d, DAILY_KEYS)
         upsert.store_batch(joined.select(*DAILY_KEYS, *config.SERIES_MEASURES), joined_target, batch_id)
+        if summaries_target:
+            quartiles.renew_summaries(current_series(spark, joined_target), upsert.stored_rows(spark, joined_target, batch_id)
+                                      .filter(F.col("batch_id") == batch_id), config.SERIES_MEASURES, summaries_target, batch_id)
         if is_due(batch_id, merge_every):
             compact_latest(spark, reports_target, batch_id, REPORT_KEYS, ingest.REPORT_ORDER, [*REPORT_PAYLOAD, "date"])
             compact_latest(spark, daily_target, batch_id, DAILY_KEYS, ingest.DAILY_ORDER, config.DAILY_COLUMNS)

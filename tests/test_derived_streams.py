@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio import config
-from pluvio.operators import outliers, upsert
+from pluvio.operators import outliers, quartiles, upsert
 from pluvio.session import run_folder
 from pluvio.sources.stored import finished
 from pluvio.streaming import derived
@@ -100,7 +100,7 @@ def test_joined_days_are_written_alone(spark, stations):
                                  None, None, "synop", dt.datetime(2024, 1, 1, h))
     out = run_folder(spark, "joined_test")
     handle = derived.station_day_handler(stations, f"{out}/reports", f"{out}/daily", f"{out}/joined", f"{out}/quarantine",
-                                         merge_every=2)
+                                         merge_every=2, summaries_target=f"{out}/summaries")
     batches = [([report(s, d, 1.0, 0) for s in (1, 2) for d in range(50)], [(s, d, 0.0, 0) for s in (1, 2) for d in range(40)]),
                ([report(1, 5, 2.0, 1)], [(2, 45, 3.0, 1)]), ([], [(1, 5, 4.0, 2), (1, 90, 4.0, 2)])]
     for i, (reports, days) in enumerate(batches):
@@ -108,6 +108,11 @@ def test_joined_days_are_written_alone(spark, stations):
                                      if days else raw_days(spark, [(1, 0, 0.0, 0)]).limit(0)), i)
     assert dict(spark.read.parquet(f"{out}/joined").groupBy("batch_id").count().collect()) == {0: 80, 1: 2, 2: 1}
     got = {(r.station_id, (r.date - START).days): (r.T, r.prcp) for r in derived.current_series(spark, f"{out}/joined").collect()}
+    summaries = quartiles.current_summaries(spark, f"{out}/summaries")
+    n, *renewed = quartiles.period_quartiles(summaries, 2020, 2020).filter(
+        "station_id = 1 and month = 1 and column_name = 'prcp'").select("n", "q25", "q75").first()
+    assert n == 31 and renewed == [0.0, 0.0]
+    assert spark.read.parquet(f"{out}/summaries").filter("batch_id = 2").select("station_id", "month").distinct().count() == 1
     assert len(got) == 81 and (got[1, 5], got[2, 45], got[2, 5]) == ((2.0, 4.0), (1.0, 3.0), (1.0, 0.0))
 
 
@@ -123,7 +128,7 @@ def test_a_stopped_copy_loses_nothing(spark):
 
     with pytest.raises(Exception, match="stopped"):
         upsert.compact(spark, out, 4, ["k"], stops)
-    assert not finished(spark, f"{out}_merged/upto=*") and current() == expected
+    assert not finished(spark, f"{out}_merged/upto=*/*") and current() == expected
     upsert.compact(spark, out, 4, ["k"], lambda rows: upsert.latest(rows, *args))
     assert current() == expected
     upsert.merge_latest(spark.createDataFrame([(3, 9)], "k long, v long"), out, 5, *args)
