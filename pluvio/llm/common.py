@@ -31,6 +31,13 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def with_text(rows: DataFrame, text: Column, docs: DataFrame) -> DataFrame:
+    """The documents in the column `row`, with the columns of `docs`, another text and, if they have it, its length."""
+    new = {"text": text, "n_chars": F.length(text)}
+    return rows.select(*[(new[c].cast(docs.schema[c].dataType) if c in new else F.col("row").getField(c)).alias(c)
+                         for c in docs.columns])
+
+
 def keep(df: DataFrame, job: str) -> DataFrame:
     """Write `df` to the cluster's shared folder and go on from the stored copy, so that lost executors cost little."""
     return stored.materialize(df, run_folder(df.sparkSession, job))

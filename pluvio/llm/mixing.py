@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.llm.common import GAP, WORD, keep, text_of
+from pluvio.llm.common import GAP, WORD, keep, text_of, with_text
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
@@ -100,7 +100,4 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     piece = F.array_join(F.slice(words, F.lit(1), rest.cast("int")), "")
     copies = F.concat(F.array_repeat(F.col("row.text"), whole.cast("int")),
                       F.when(rest > 0, F.array(piece)).otherwise(F.array().cast("array<string>")))
-    rows = taken.select("row", F.explode(copies).alias("piece")).select("row.*", "piece").withColumn("text", F.col("piece"))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+    return with_text(taken.select("row", F.explode(copies).alias("piece")), F.col("piece"), docs)

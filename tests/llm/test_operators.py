@@ -209,6 +209,24 @@ def test_secrets_go_and_look_alikes_stay(spark):
     assert clean[0] == 'so token = "[secret]" is' and clean[4].endswith("landed") and clean[2] is None and len(clean) == 5
 
 
+def test_short_secrets_are_found(spark):
+    # Made-up credentials and harmless assignments.
+    rng = random.Random(9)
+    corpus = documents(spark, [" ".join(rng.choices(["harbour", "lantern", "quietly", "mountain", "bread"], k=60)) for _ in range(300)])
+    forest = secret_scan.train(secret_scan.made_up_findings(corpus))
+    secrets = [('set password = "Summer2024!" now', "Summer2024!"), ("use postgres://user:hunter22@host/db here", "hunter22"),
+               ("db_password=Autumn_1987# and", "Autumn_1987#")]
+    harmless = ["the password: required here", "token = null in the end", "a note: bread and lantern", "at 12:30 = noon",
+                "see https://example.com/a:b for more", "the secret: bread"]
+    docs = documents(spark, [t for t, _ in secrets] + harmless).withColumns({"_values": F.lit(1), "piece": F.lit(2), "row": F.lit(3)})
+    found = secret_scan.scan(docs, forest)
+    assert {(r.doc_id, r.value) for r in found.filter("secret").collect()} == {(i, v) for i, (_, v) in enumerate(secrets)}
+    clean = secret_scan.without_secrets(docs, found)
+    assert clean.columns == docs.columns
+    assert [r.text for r in clean.orderBy("doc_id").collect()] == [t.replace(v, "[secret]") for t, v in secrets] + harmless
+    assert mixing.mixed_documents(docs).columns == docs.columns
+
+
 def test_captures_meet_the_list_of_their_time(spark):
     history = spark.sql("""SELECT * FROM VALUES ('bad.example', 'l', true, timestamp '2024-01-10'),
         ('bad.example', 'l', false, timestamp '2024-02-10'), ('bad.example', 'l', true, timestamp '2024-03-10'),
