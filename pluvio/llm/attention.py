@@ -75,8 +75,7 @@ def smoothed(counts: np.ndarray, towards: np.ndarray, weight: float = 5.0) -> np
 
 
 def exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """exp(x), and its sums over the last axis. Values are held within a range where neither can overflow."""
-    np.minimum(x, np.float32(60), out=x)
+    """exp(x), and its sums over the last axis."""
     np.exp(x, out=x)
     total = x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], np.float32)
     return x, total.reshape(x.shape[:-1]) + np.float32(1e-30)
@@ -97,6 +96,7 @@ class Model:
     def __init__(self, weights: np.ndarray, counts: Counts, window: int, d: int):
         self.flat, self.counts, self.window, self.d = weights, counts, window, d
         self.v = counts.groups.shape[1] * GROUP
+        self.most = (np.sqrt(1 + 320 / d) - 1) / 2  # the greatest weight: d * (1 + most) * most is 80
         self.w = split_weights(self.flat, self.v, window, d)
         self.hidden = np.triu(np.full((window, window), -1e9, np.float32), 1)  # later places
 
@@ -108,7 +108,7 @@ class Model:
         f["q"], f["k"], f["v"] = (by_window(f["x"] @ w[name]) for name in ("query", "key", "value"))
         scores = (f["q"] * np.float32(1 / np.sqrt(self.d))) @ np.ascontiguousarray(f["k"].transpose(0, 2, 1))
         scores += self.hidden[:window, :window]
-        f["p"], f["p_sum"] = exponentials(scores)
+        f["p"], f["p_sum"] = exponentials(np.minimum(scores, np.float32(60), out=scores))
         f["c"] = (f["p"] @ f["v"] / f["p_sum"][..., None]).reshape(-1, self.d)
         f["h"] = np.tanh(f["x"] + f["c"] @ w["out"])
         return f
@@ -172,6 +172,8 @@ class Model:
             first += 0.1 * (g - first)
             second += 0.01 * (g * g - second)
             self.flat -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+            # Within these bounds, no exponential of a prediction can overflow.
+            np.clip(self.flat, -self.most, self.most, out=self.flat)
             n += int(counts.sum())
         return n
 

@@ -29,7 +29,7 @@ from pluvio.llm.attention import GROUP, Counts, Model, fresh_weights, log_chance
 from pluvio.llm.common import keep, text_of
 
 END = b""  # stands among words for the end of a text
-COMMON_WORDS = 2**20  # each of them makes up more than one in as many words, so there cannot be more
+COMMON_WORDS = 2**22  # each of them makes up more than one in as many words, so there cannot be more
 
 
 class Subwords(dict):
@@ -89,7 +89,7 @@ def words_of(texts: pd.Series) -> tuple[list[bytes], np.ndarray]:
 class Settings:
     ranks: dict[bytes, int]
     window: int = 24
-    step: int = 20
+    step: int = 22
     d: int = 16
     run: int = 64
     every: int = 16
@@ -100,11 +100,11 @@ class Settings:
 
 
 def gather(texts: DataFrame, settings: Settings) -> DataFrame:
-    """What the model learns from: n by word, n by pair of ids, and windows of ids to learn from."""
+    """What the model learns from: n by word, and windows of ids, each with the id behind it
+    and the number of its places that count."""
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords, counts, at = Subwords(settings.ranks), Counter(), 0
-        pairs = np.zeros(subwords.size**2, np.int64)
-        word_rows = lambda: pd.DataFrame({"word": list(counts), "pair": None, "n": list(counts.values()), "windows": None})
+        word_rows = lambda: pd.DataFrame({"word": list(counts), "n": list(counts.values()), "windows": None})
         for batch in batches:
             words = words_of(batch["text"])[0]
             counts.update(words)
@@ -118,14 +118,11 @@ def gather(texts: DataFrame, settings: Settings) -> DataFrame:
                 sizes = np.add.reduceat(lengths, np.cumsum([0, *map(len, runs[:-1])]))
                 first = 1 + np.cumsum(sizes) - sizes  # the first id of a run is seen only
                 seen, valid = windows_of(first, sizes - 1, settings.window, settings.window)
-                pairs += np.bincount((ids[seen] * subwords.size + ids[np.minimum(seen + 1, len(ids) - 1)])[valid],
-                                     minlength=len(pairs))
                 windows = np.column_stack([ids[seen], ids[np.minimum(seen[:, -1] + 1, len(ids) - 1)], valid.sum(axis=1)])
-                yield pd.DataFrame({"word": None, "pair": None, "n": len(windows), "windows": [windows.astype("<u2").tobytes()]})
+                yield pd.DataFrame({"word": None, "n": len(windows), "windows": [windows.astype("<u2").tobytes()]})
         yield word_rows()
-        yield pd.DataFrame({"word": None, "pair": np.flatnonzero(pairs), "n": pairs[pairs > 0], "windows": None})
 
-    return keep(texts.mapInPandas(found, "word binary, pair int, n long, windows binary"), "lm_counts")
+    return keep(texts.mapInPandas(found, "word binary, n long, windows binary"), "lm_counts")
 
 
 def counts_of(pairs: np.ndarray, known: dict[bytes, int], subwords: Subwords, beginnings: int) -> Counts:
@@ -158,21 +155,31 @@ def fit(gathered: DataFrame, known: dict[bytes, int], settings: Settings) -> Mod
     """Learn the attention weights. The driver receives the counts of pairs and one average of the weights a round."""
     subwords = Subwords(settings.ranks)
     size = subwords.size
+    windows = gathered.filter("windows is not null").select("windows")
+
+    def read(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = np.frombuffer(b"".join(batch["windows"]), "<u2").reshape(-1, settings.window + 2).astype(np.int64)
+        return rows[:, :-2], rows[:, 1:-1], np.arange(settings.window) < rows[:, -1:]
+
+    def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size**2, np.int64)
+        for batch in batches:
+            seen, following, counts = read(batch)
+            total += np.bincount((seen * size + following)[counts], minlength=len(total))
+        yield pd.DataFrame({"pair": np.flatnonzero(total), "n": total[total > 0]})
+
     pairs = np.zeros(size**2)
-    for pair, n in gathered.filter("pair is not null").groupBy("pair").agg(F.sum("n")).toLocalIterator():
+    for pair, n in windows.mapInPandas(pairs_of, "pair int, n long").groupBy("pair").agg(F.sum("n")).toLocalIterator():
         pairs[pair] = n
     counts = counts_of(pairs.reshape(size, size), known, subwords, settings.beginnings)
     weights = fresh_weights(size, settings.window, settings.d, settings.seed)
-    windows = gathered.filter("windows is not null").select("windows")
     for i in range(settings.rounds):
         def learned(batches: Iterator[pd.DataFrame], i=i, weights=weights) -> Iterator[pd.DataFrame]:
             def steps():
                 for batch in batches:
-                    rows = np.frombuffer(b"".join(batch["windows"]), "<u2").reshape(-1, settings.window + 2).astype(np.int64)
-                    rows = rows[i::settings.rounds]
-                    for lo in range(0, len(rows), 64):
-                        some = rows[lo:lo + 64]
-                        yield some[:, :-2], some[:, 1:-1], np.arange(settings.window) < some[:, -1:]
+                    rows = [part[i::settings.rounds] for part in read(batch)]
+                    for lo in range(0, len(rows[0]), 64):
+                        yield tuple(part[lo:lo + 64] for part in rows)
 
             model = Model(weights.copy(), counts, settings.window, settings.d)
             n = model.learn(steps())
