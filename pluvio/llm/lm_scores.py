@@ -22,6 +22,7 @@ from itertools import compress, repeat
 import numpy as np
 import pandas as pd
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,8 +152,11 @@ def counts_of(pairs: np.ndarray, known: dict[bytes, int], subwords: Subwords, be
                      {(row[ids[:-1]], ids[-1]): row[ids] for ids in kept})
 
 
-def fit(gathered: DataFrame, known: dict[bytes, int], settings: Settings) -> Model:
-    """Learn the attention weights. The driver receives the counts of pairs and one average of the weights a round."""
+def fit(gathered: DataFrame, known: dict[bytes, int], settings: Settings) -> tuple[np.ndarray, Broadcast]:
+    """Learn the attention weights; returns them and the counts, which all tasks share.
+
+    The driver receives the counts of pairs and, after each round, one average of the weights.
+    """
     subwords = Subwords(settings.ranks)
     size = subwords.size
     windows = gathered.filter("windows is not null").select("windows")
@@ -171,7 +175,8 @@ def fit(gathered: DataFrame, known: dict[bytes, int], settings: Settings) -> Mod
     pairs = np.zeros(size**2)
     for pair, n in windows.mapInPandas(pairs_of, "pair int, n long").groupBy("pair").agg(F.sum("n")).toLocalIterator():
         pairs[pair] = n
-    counts = counts_of(pairs.reshape(size, size), known, subwords, settings.beginnings)
+    shared = gathered.sparkSession.sparkContext.broadcast(
+        counts_of(pairs.reshape(size, size), known, subwords, settings.beginnings))
     weights = fresh_weights(size, settings.window, settings.d, settings.seed)
     for i in range(settings.rounds):
         def learned(batches: Iterator[pd.DataFrame], i=i, weights=weights) -> Iterator[pd.DataFrame]:
@@ -181,7 +186,7 @@ def fit(gathered: DataFrame, known: dict[bytes, int], settings: Settings) -> Mod
                     for lo in range(0, len(rows[0]), 64):
                         yield tuple(part[lo:lo + 64] for part in rows)
 
-            model = Model(weights.copy(), counts, settings.window, settings.d)
+            model = Model(weights.copy(), shared.value, settings.window, settings.d)
             n = model.learn(steps())
             yield pd.DataFrame({"slot": np.arange(-1, len(weights)), "total": np.append(1.0, model.flat) * n})
 
@@ -191,7 +196,7 @@ def fit(gathered: DataFrame, known: dict[bytes, int], settings: Settings) -> Mod
             total[slot + 1] = value
         if total[0]:
             weights = (total[1:] / total[0]).astype(np.float32)
-    return Model(weights, counts, settings.window, settings.d)
+    return weights, shared
 
 
 def score(docs: DataFrame, ranks: dict[bytes, int], **settings) -> DataFrame:
@@ -210,13 +215,13 @@ def score(docs: DataFrame, ranks: dict[bytes, int], **settings) -> DataFrame:
     total = total or 0
     common = F.col("c") > total / COMMON_WORDS
     known = {END: 0} | {bytes(r.word): r.c for r in counts.filter(common | (F.col("word") == F.lit(END))).collect()}
-    model = fit(gathered, known, settings)
-    shared = docs.sparkSession.sparkContext.broadcast((known, model.flat, model.counts))
+    weights, pairs = fit(gathered, known, settings)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
     smooth, share = total + 0.1 * (distinct + 1), settings.by_frequency if total else 0.0
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, flat, pairs = shared.value
-        model, subwords = Model(flat, pairs, settings.window, settings.d), Subwords(settings.ranks)
+        known = shared.value
+        model, subwords = Model(weights, pairs.value, settings.window, settings.d), Subwords(settings.ranks)
         for batch in batches:
             words, sizes = words_of(batch["text"])
             ids, lengths = subwords.encode(words)
