@@ -1,20 +1,23 @@
 """Main text of web pages, by comparing each page with the nearest ones of its host.
 
-Pages of a host are ordered by URL path. Each is aligned, line by line, with its neighbours by a longest common
-subsequence; lines that they share are the site's frame and are deleted. Neighbours are the nearest pages with other
-lines: copies of a page, which would share all of it, and pages without lines are passed over. A check against the markup follows: a line
-inside elements that never hold main text (menus, headers, footers, forms, adverts, comments) goes even if no neighbour
-has it, and where the markup names the article, its lines are the result: articles may quote the same passage. Forms
-and elements named like a frame can also be wrapped around the page itself (`has-sidebar`); those don't count.
+Pages of a host are ordered by URL path. Each is aligned, line by line, with the two pages before and after it by
+longest common subsequences; lines that all of them share are the site's frame and are deleted, while a passage that
+only some of them hold stays. Neighbours are the nearest pages with other lines: copies of a page, which would share
+all of it, and pages without lines are passed over. A check against the markup
+follows: a line inside elements that never hold main text (menus, headers, footers, forms, adverts, comments) goes even
+if some neighbour lacks it, and a line of the element that names the article stays even if all neighbours quote it. A page
+without neighbours keeps its article, or all but the frame where none is named. Forms and elements named like a frame
+can also be wrapped around the page itself (`has-sidebar`); those don't count.
 
 A line is the text of one block, its white space turned into single spaces. Null and empty pages, and pages without
-any text of their own, give an empty text. Pages without a host are compared with each other.
+any text of their own, give an empty text. Pages without a host are compared with each other. Repeated rows each get
+their text. Long pages are read whole.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import isqrt
@@ -30,6 +33,7 @@ FRAME_NAME = re.compile(r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments
                         r"widget|consent|disclaimer|replies|respond)($|[\s_-])", re.I)
 BESIDE = re.compile(r"(^|[\s_-])(comments?|related|replies|respond)($|[\s_-])", re.I)  # may hold articles, never the page
 MAIN = {"article", "main"}
+REACH = 2  # neighbours on each side
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
@@ -37,15 +41,20 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 
 
 class Lines(HTMLParser):
-    """`lines`: (text, within the article, within a frame element) for each block with text, in page order."""
+    """`lines`: (text, within the article, within a frame element) for each block with text, in page order.
+
+    Elements that are either frames or wrappers of the page are numbered, and each knows the one around it, so the work
+    grows in line with the page, however deep its elements are nested.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool, bool]] = []
-        # tag, main, frame, hidden, and the numbers of the elements around it that are either frames or wrappers
-        self.open: list[tuple[str, bool, bool, bool, tuple[int, ...]]] = [("", False, False, False, ())]
-        self.unsure: list[tuple[int, ...]] = []  # those numbers for each line
-        self.n_unsure = 0
+        # tag, main, frame, hidden, the innermost unsure element, the place of the innermost block
+        self.open: list[tuple[str, bool, bool, bool, int, int]] = [("", False, False, False, 0, 0)]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in `open`
+        self.around = [0]  # the unsure element around each one; 0 is the page
+        self.unsure: list[int] = []  # the innermost one for each line
         self.parts: list[str] = []
         self.feed(html)
         self.close()
@@ -64,28 +73,28 @@ class Lines(HTMLParser):
 
         A wrapper holds an article or most of the page's text, and more text than stands outside of all frames.
         """
-        held, with_main = Counter(), set()
-        for (text, main, frame), around in zip(self.lines, self.unsure):
-            for e in around:
-                held[e] += len(text)
-            if main and not frame:
-                with_main.update(around)
-        half, frames = sum(len(text) for text, _, _ in self.lines) / 2, set(held)
-        for e in sorted(held, key=lambda e: (-held[e], e)):
-            if e in with_main or held[e] > half:
-                free = sum(len(text) for (text, _, frame), around in zip(self.lines, self.unsure)
-                           if not frame and e not in around and frames.isdisjoint(around))
-                if held[e] > free:
-                    frames.remove(e)
-        self.lines = [(text, main, frame or not frames.isdisjoint(around))
-                      for (text, main, frame), around in zip(self.lines, self.unsure)]
+        n = len(self.around)
+        held, own, has_main = [0] * n, [0] * n, [False] * n
+        for (text, main, frame), e in zip(self.lines, self.unsure):
+            held[e] += len(text)
+            own[e] += 0 if frame else len(text)
+            has_main[e] |= main and not frame
+        for e in range(n - 1, 0, -1):
+            held[self.around[e]] += held[e]
+            has_main[self.around[e]] |= has_main[e]
+        free, outside = own[0], [True] + [False] * (n - 1)  # text outside of all frames, elements that are no frames
+        for e in sorted(range(1, n), key=lambda e: (-held[e], e)):  # an element comes after those around it
+            if (has_main[e] or held[e] > held[0] / 2) and held[e] > free and outside[self.around[e]]:
+                outside[e] = True
+                free += own[e]
+        self.lines = [(text, main, frame or not outside[e]) for (text, main, frame), e in zip(self.lines, self.unsure)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
         if tag in VOID:
             return
-        _, main, frame, hidden, unsure = self.open[-1]
+        _, main, frame, hidden, unsure, block = self.open[-1]
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         is_main = tag in MAIN or "main" == dict(attrs).get("role")
         # A header inside an article holds its title.
@@ -93,19 +102,20 @@ class Lines(HTMLParser):
             main and tag == "header")
         is_frame = is_frame and not is_main
         if is_frame and (tag == "form" or tag not in FRAME) and not BESIDE.search(named):
-            self.n_unsure += 1
-            is_frame, unsure = False, (*unsure, self.n_unsure)
-        self.open.append((tag, main or is_main, frame or is_frame, hidden or tag in HIDDEN, unsure))
+            self.around.append(unsure)
+            is_frame, unsure = False, len(self.around) - 1
+        place = len(self.open)
+        self.places[tag].append(place)
+        self.open.append((tag, main or is_main, frame or is_frame, hidden or tag in HIDDEN, unsure,
+                          block if tag in INLINE else place))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
-            if tag in INLINE and self.open[i][0] not in INLINE:
-                break  # a stray end tag doesn't close the block around it
+        # A stray end tag of an inline element doesn't close the block around it.
+        if self.places[tag] and (tag not in INLINE or self.places[tag][-1] > self.open[-1][5]):
+            for _ in range(len(self.open) - self.places[tag][-1]):
+                self.places[self.open.pop()[0]].pop()
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][3]:
@@ -158,12 +168,25 @@ def shared_lines(page: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[tuple[str, bool, bool]], neighbours: list[list[str]]) -> str:
-    """The lines that no neighbour shares, corrected by the markup: see the top of the module."""
+    """The lines that some neighbour doesn't share, checked against the markup: see the top of the module."""
     texts = [text for text, _, _ in lines]
-    kept = set(range(len(lines))).difference(*(shared_lines(texts, other) for other in neighbours))
     article = {i for i, (_, main, frame) in enumerate(lines) if main and not frame}
-    kept = article or kept - {i for i, (_, _, frame) in enumerate(lines) if frame}
-    return "\n".join(texts[i] for i in sorted(kept))
+    if neighbours:
+        shared = set.intersection(*(shared_lines(texts, other) for other in neighbours)) - article
+    else:
+        shared = set(range(len(lines))) - article if article else set()
+    return "\n".join(texts[i] for i, (_, _, frame) in enumerate(lines) if not frame and i not in shared)
+
+
+def compared(groups: list[tuple[list[str], dict]], i: int) -> list[tuple]:
+    """Rows for the pages of groups[i], which have equal lines, from the two groups before and after it.
+
+    Each group is (lines, pages by their lines with marks). Copies of the page or of another neighbour count once.
+    """
+    texts, pages = groups[i]
+    near = {tuple(other) for other, _ in groups[max(0, i - REACH):i + REACH + 1] if other != texts}
+    found = [(main_text(list(lines), [list(other) for other in near]), names) for lines, names in pages.items()]
+    return [(page_id, url, text, len(text)) for text, names in found for page_id, url in names]
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -171,14 +194,8 @@ def extract(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1), F.lit(""))
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Pages with equal lines wait together for the next page of the host that differs; their markup can differ.
-        before, site, texts, waiting = None, None, [], {}
-
-        def results(after: list[str] | None) -> list[tuple]:
-            near = [other for other in (before, after) if other is not None]
-            found = [(main_text(list(lines), near), names) for lines, names in waiting.items()]
-            return [(page_id, url, text, len(text)) for text, names in found for page_id, url in names]
+    def texts_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        site, groups, done = None, [], 0  # groups of the host, as far as they are still needed, and how many have results
 
         for batch in batches:
             rows = []
@@ -187,17 +204,23 @@ def extract(pages: DataFrame) -> DataFrame:
                 if not lines:
                     rows.append((page_id, url, "", 0))
                     continue
-                new = [text for text, _, _ in lines]
+                texts = [text for text, _, _ in lines]
                 if host != site:
-                    rows += results(None)
-                    before, site, texts, waiting = None, host, new, {}
-                elif new != texts:
-                    rows += results(new)
-                    before, texts, waiting = texts, new, {}
-                waiting.setdefault(lines, []).append((page_id, url))
+                    for i in range(done, len(groups)):
+                        rows += compared(groups, i)
+                    site, groups, done = host, [], 0
+                if not groups or groups[-1][0] != texts:
+                    if len(groups) - done > REACH:
+                        rows += compared(groups, done)
+                        done += 1
+                    if done > REACH:
+                        groups, done = groups[1:], done - 1
+                    groups.append((texts, {}))
+                groups[-1][1].setdefault(lines, []).append((page_id, url))
             yield pd.DataFrame(rows, columns=["page_id", "url", "text", "n_chars"])
-        yield pd.DataFrame(results(None), columns=["page_id", "url", "text", "n_chars"])
+        yield pd.DataFrame([row for i in range(done, len(groups)) for row in compared(groups, i)],
+                           columns=["page_id", "url", "text", "n_chars"])
 
     return (pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
             .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-            .mapInPandas(compared, "page_id long, url string, text string, n_chars long"))
+            .mapInPandas(texts_of, "page_id long, url string, text string, n_chars long"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -172,6 +173,27 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.page_id: r.text for r in got} == {1: "One", 2: "Two", 3: "Two", 4: "", 5: "Two", 6: "Home\nTwo\nContact"}
 
 
+def test_a_passage_that_some_pages_share_stays(spark):
+    page = "<div>Home</div><p>Text {}</p>{}<div>Contact</div>"
+    rows = [(i, f"http://h.example/{i}", page.format(i, "" if i % 3 == 2 else "<p>A passage</p>")) for i in range(9)]
+    got = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Text {i}" if i % 3 == 2 else f"Text {i}\nA passage" for i in range(9)}
+
+
+def test_an_article_keeps_what_its_neighbours_quote():
+    page = "<div>Home</div><div>{}</div><article><p>Own</p><p>Quoted</p></article><div>Contact</div>"
+    lines, others = page_text.Lines(page.format("Lead")).lines, [["Home", "Quoted", "Contact"]] * 2
+    assert page_text.main_text(lines, others) == "Lead\nOwn\nQuoted"
+    assert page_text.main_text(lines, []) == "Own\nQuoted"
+
+
+def test_unclosed_elements_cost_no_more_than_others():
+    page = '<div class="nav">x' * 50_000 + "</p></b>" * 50_000
+    begun = time.process_time()
+    assert len(page_text.Lines(page).lines) == 50_000
+    assert time.process_time() - begun < 30  # some two seconds; minutes if each element looked at all lines
+
+
 def test_lines_align_by_a_longest_common_subsequence():
     page, other = "Menu A1 Search A2 Login A3 Q1 Q2".split(), "Q1 Q2 Menu B1 Search B2 Login".split()
     assert page_text.shared_lines(page, other) == {0, 2, 4}
