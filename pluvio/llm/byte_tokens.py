@@ -56,12 +56,19 @@ class Encoder(dict):
 
 
 def overlapping_chunks(text: str, size: int) -> Iterator[tuple[int, str]]:
-    """(begin, chunk): each chunk runs on past the next one's begin, to a place where a pre-token surely begins."""
-    for begin in range(0, len(text), size):
+    """(begin, chunk): each chunk runs on past the next one's begin, to a place where a pre-token surely begins.
+
+    Where that place is far away, the next chunk begins at the last multiple of `size` before it. So the chunks of a
+    text add up to less than its length and `size` characters for each of them.
+    """
+    begin = 0
+    while begin < len(text):
         safe = SAFE.search(text, begin + size) if begin + size < len(text) else None
-        yield begin, text[begin:safe.end() if safe else len(text)]
+        end = safe.end() if safe else len(text)
+        yield begin, text[begin:end]
         if safe is None:
             return
+        begin = (end - 2) // size * size
 
 
 def stitch(chunks: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:

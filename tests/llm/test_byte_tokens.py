@@ -37,6 +37,14 @@ def test_chunks_give_the_ids_of_the_whole_text(spark, ranks, library):
         assert bytes(r.bytes) == text.encode()
 
 
+def test_chunks_of_a_text_without_white_space_stay_short():
+    for text in ("x" * 100_000, "x" * 50_000 + " " + "y" * 50_000, "ab " * 30_000, " " * 100_000):
+        chunks = list(byte_tokens.overlapping_chunks(text, 100))
+        assert sum(len(chunk) for _, chunk in chunks) <= 3 * len(text)
+        assert all(text.startswith(chunk, begin) for begin, chunk in chunks)
+        assert all(b < a + len(chunk) for (a, chunk), (b, _) in zip(chunks, chunks[1:]))
+
+
 def test_an_empty_table(spark, ranks):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert byte_tokens.digests(empty, ranks).columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
