@@ -55,6 +55,31 @@ def test_repeated_rows_are_one_document(spark):
     assert sorted(r.doc_id for r in jaccard_join.one_of_each(twice).collect()) == [0, 2]
 
 
+def test_an_id_with_two_texts_counts_once(spark):
+    text = [f"w{i}" for i in range(60)]
+    docs = documents(spark, [" ".join(text), "quite another text than the first one", " ".join(text[1:])])
+    both = docs.union(docs.filter("doc_id = 0").withColumn("text", F.lit("a second text under the same id")))
+    got = {r.doc_id: r for r in jaccard_join.similar_documents(both).collect()}
+    kept = {r.doc_id: r.text for r in jaccard_join.one_of_each(both).collect()}
+    assert jaccard_join.similar_documents(both).count() == 3 and got[0].n_links == got[2].n_links
+    assert (2 in kept) == (got[2].n_links == 0) and kept[0] == (" ".join(text) if got[2].n_links else "a second text under the same id")
+
+
+def test_one_of_each_keeps_no_linked_text(spark):
+    # Chains whose ends are unlike, and a large group around one text, cut into many tiles.
+    rng = random.Random(12)
+    texts, base = [], words(rng, 120, 10**6)
+    for _ in range(60):
+        texts.append(" ".join("edit" if i == rng.randrange(120) else w for i, w in enumerate(base)))
+    for _ in range(3):
+        chain = words(rng, 150, 10**6)
+        texts += [" ".join(chain[i * 8:i * 8 + 90]) for i in range(7)]
+    docs = documents(spark, texts)
+    classes = {r.class_id for r in jaccard_join.similar_documents(docs).collect()}
+    for tile in (5, 256):
+        assert {r.doc_id for r in jaccard_join.one_of_each(docs, tile=tile).collect()} == classes
+
+
 def test_repeated_rows_stay_within_the_mix(spark):
     docs = documents(spark, [" ".join(f"w{i}" for i in range(64))] * 3)
     twice = docs.union(docs)
