@@ -14,6 +14,7 @@ from pyspark.sql.types import (DateType, DoubleType, FloatType, IntegerType, Lon
                                StructType, TimestampNTZType, TimestampType)
 
 from pluvio import config
+from pluvio.functions.dates import parse_daily_day
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -38,6 +39,9 @@ NULL_SENTINEL = "\u0000"
 READ_OPTIONS = dict(CSV_OPTIONS, nullValue=NULL_SENTINEL, emptyValue="", multiLine="true", mode="FAILFAST",
                     enforceSchema="false")
 
+# Casts alone would also take `12d` and `7f`.
+NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?|nan)\s*$"
+
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write `df` as headed CSV part files in the folder `path` (which must not exist yet)."""
@@ -45,10 +49,22 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a folder written by `write_csv` back with the table's schema."""
-    opts = READ_OPTIONS
-    return spark.read.options(**opts).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Read a folder written by `write_csv` back with the table's schema.
+
+    With `multi_line` off, no cell may hold a line break, and Spark splits large files over many tasks.
+    """
+    return spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).schema(schema).csv(path)
+
+
+def _number(text: Column, dtype) -> Column:
+    return F.when(text.rlike(NUMBER), text.try_cast(dtype))
+
+
+def _checked(text: Column, value: Column, name: str, dtype) -> Column:
+    """`value`, the converted `text`; a text without a value fails the read."""
+    bad = F.raise_error(F.concat(F.lit(f"CSV cell of column {name} does not fit {dtype.simpleString()}: "), text))
+    return F.when(text.isNotNull() & value.isNull(), bad).otherwise(value)
 
 
 def _typed(text: Column, name: str, dtype) -> Column:
@@ -62,22 +78,20 @@ def _typed(text: Column, name: str, dtype) -> Column:
     elif isinstance(dtype, DateType):
         value = F.try_to_date(text, DATE_FORMAT)
     elif isinstance(dtype, (DoubleType, FloatType, LongType, IntegerType)):
-        value = text.try_cast(dtype)
+        value = _number(text, dtype)
     else:
         value = text.try_cast(dtype)
-    bad = F.raise_error(F.concat(F.lit(f"CSV cell of column {name} does not fit {dtype.simpleString()}: "), text))
-    return F.when(text.isNotNull() & value.isNull(), bad).otherwise(value)
+    return _checked(text, value, name, dtype)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType,
-             na_tokens: list[str] | None = None) -> DataFrame:
+             na_tokens: list[str] | None = None, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV folder into typed columns, treating a cell whose whole text is a missing-value token as
     null in every column (text included). Other text is kept exactly. A cell that is not missing and does not
-    fit its column's type fails the whole read."""
+    fit its column's type fails the whole read. `multi_line` is as in `read_csv`."""
     tokens = config.CSV_NA_TOKENS if na_tokens is None else na_tokens
     text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    opts = READ_OPTIONS
-    raw = spark.read.options(**opts).schema(text_schema).csv(path)
+    raw = read_csv(spark, path, text_schema, multi_line)
     cols = []
     for f in schema.fields:
         t = F.when(~F.col(f.name).isin(tokens), F.col(f.name))
@@ -85,14 +99,18 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType,
     return raw.select(*cols)
 
 
-def infer_csv(spark: SparkSession, path: str, day: str = config.ORDER, na_tokens: list[str] | None = None) -> DataFrame:
-    """Read a headed CSV file or folder without a schema. `day` is a date; a column whose cells are all numbers or
-    missing-value tokens becomes a double, any other stays text. A bad day fails the read when it is evaluated."""
+def infer_csv(spark: SparkSession, path: str, day: str = config.ORDER, na_tokens: list[str] | None = None,
+              multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV file or folder without a schema. `day` is a date in any form of the daily file; a column whose
+    cells are all numbers or missing-value tokens becomes a double, any other stays text. A bad day fails the read when
+    it is evaluated. `multi_line` is as in `read_csv`."""
     tokens = config.CSV_NA_TOKENS if na_tokens is None else na_tokens
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
-    raw = raw.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns])
+    raw = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).csv(path)
+    cells = {c: F.col(f"`{c}`") for c in raw.columns}
+    raw = raw.select(*[F.when(~cell.isin(tokens), cell).alias(c) for c, cell in cells.items()])
     others = [c for c in raw.columns if c != day]
-    texts = raw.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & F.col(f"`{c}`").try_cast("double").isNull()).alias(str(i))
+    texts = raw.agg(*[F.count_if(cells[c].isNotNull() & _number(cells[c], "double").isNull()).alias(str(i))
                       for i, c in enumerate(others)]).first() if others else []
-    types = {c: DoubleType() if n == 0 else StringType() for c, n in zip(others, texts)} | {day: DateType()}
-    return raw.select(*[_typed(F.col(f"`{c}`"), c, types[c]).alias(c) for c in raw.columns])
+    values = {c: _number(cells[c], "double") if n == 0 else cells[c] for c, n in zip(others, texts)}
+    values[day] = _checked(cells[day], parse_daily_day(cells[day]), day, DateType())
+    return raw.select(*[values[c].alias(c) for c in raw.columns])

@@ -152,6 +152,19 @@ def test_csv_scan_fails_on_bad_cell(spark):
         csv_io.scan_csv(spark, path, schema).collect()
 
 
+def test_numbers_with_a_letter_are_text(spark, tmp_path):
+    # A made-up file with days in several forms.
+    (tmp_path / "own.csv").write_text("date,a,b,c\n2001-01-01,12d,1,-1.5e3\n2001/01/02,7f,NA,.5\n2001-01-03 00:00:00,3,2.,inf\n")
+    for multi_line in (True, False):
+        got = csv_io.infer_csv(spark, str(tmp_path / "own.csv"), multi_line=multi_line)
+        assert [tuple(r) for r in got.orderBy("date").collect()] == [
+            (dt.date(2001, 1, 1), "12d", 1.0, -1500.0), (dt.date(2001, 1, 2), "7f", None, 0.5),
+            (dt.date(2001, 1, 3), "3", 2.0, float("inf"))]
+    with pytest.raises(Exception, match="does not fit"):
+        csv_io.scan_csv(spark, str(tmp_path / "own.csv"), spark.createDataFrame(
+            [], "date string, a double, b double, c double").schema).collect()
+
+
 def test_upsert_order_and_replay_do_not_matter(spark, sf_small):
     from pluvio.jobs import inputs
     _, daily, stations = inputs.raw(spark, sf_small)
