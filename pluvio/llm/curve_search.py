@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pluvio.llm.common import keep
 
 AXES, BITS = 8, 8
+PART = 8192  # queries that a task compares with a block at once
 
 
 def hilbert_keys(places: np.ndarray) -> list[bytes]:
@@ -78,8 +79,11 @@ def blocks_of(rows: DataFrame, curves: int, block: int, seed: int) -> DataFrame:
                 .select("curve", F.spark_partition_id().alias("block"), "vec_id", "vector"), "curves")
 
 
-def nearest_in_blocks(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    """query_id, vec_id and score: of each block, the k vectors nearest to each query (query_id, query, radius, block)."""
+def nearest_in_blocks(queries: DataFrame, rows: DataFrame, k: int, part: int) -> DataFrame:
+    """query_id, vec_id and score: of each block, the k vectors nearest to each query (query_id, query, radius, block).
+
+    Queries are dealt into parts, each of which gets the blocks anew, so that no task holds more than one part and a block.
+    """
     def compare(asked: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         out = {"query_id": [], "vec_id": [], "score": []}
         if len(asked) and len(block):
@@ -103,7 +107,11 @@ def nearest_in_blocks(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
                     out["score"] += score[best].tolist()
         return pd.DataFrame(out)
 
-    return queries.groupBy("block").cogroup(rows.select("block", "vec_id", "vector").groupBy("block")).applyInPandas(
+    parts = queries.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    parts = F.lit(parts // part + 1).cast("long")
+    queries = queries.withColumn("part", F.pmod(F.xxhash64("query_id"), parts))
+    rows = rows.select("block", "vec_id", "vector", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+    return queries.groupBy("block", "part").cogroup(rows.groupBy("block", "part")).applyInPandas(
         compare, "query_id long, vec_id long, score double")
 
 
@@ -114,7 +122,7 @@ def best(found: DataFrame, k: int) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 10, curves: int = 4, block: int = 4096, seed: int = 1,
-            exact: bool = True) -> DataFrame:
+            exact: bool = True, part: int = PART) -> DataFrame:
     """query_id, rank, vec_id and score (Euclidean distance): the k nearest other vectors of each query, ties by vec_id.
 
     `is_query` is a condition on vec_id. With `exact` off, only the windows on the curves count.
@@ -123,7 +131,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, curves: int = 4, block: i
     queries = rows.filter(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "curve", "block")
     beside = F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block")
     window = keep(best(nearest_in_blocks(queries.select("query_id", "query", F.lit(float("inf")).alias("radius"), beside),
-                                         rows, k), k), "windows")
+                                         rows, k, part), k), "windows")
     if not exact:
         return window
     one = rows.filter("curve = 0")
@@ -132,4 +140,4 @@ def nearest(vectors: DataFrame, is_query, k: int = 10, curves: int = 4, block: i
     rest = queries.filter("curve = 0").join(radius, "query_id", "left").select(
         "query_id", "query", F.coalesce("radius", F.lit(float("inf"))).alias("radius"),
         F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"))
-    return best(window.select("query_id", "vec_id", "score").union(nearest_in_blocks(rest, one, k)), k)
+    return best(window.select("query_id", "vec_id", "score").union(nearest_in_blocks(rest, one, k, part)), k)

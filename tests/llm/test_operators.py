@@ -96,7 +96,7 @@ def test_nearest_vectors_are_exact(spark):
     usable = dict(rows)
     odd = [(900, None), (1000, [0.0] * 12), (1100, [float("nan")] * 12), (1200, [None] * 12), (1300, [1.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    got = curve_search.nearest(table, F.col("vec_id") % 100 == 0, block=32).collect()
+    got = curve_search.nearest(table, F.col("vec_id") % 100 == 0, block=32, part=2).collect()
     for q in (0, 100, 200, 300):
         far = sorted((float(np.sqrt(((np.array(v) - usable[q]) ** 2).sum())), i) for i, v in usable.items() if i != q)
         mine = sorted((r.rank, r.vec_id) for r in got if r.query_id == q)
