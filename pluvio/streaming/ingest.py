@@ -30,9 +30,12 @@ REPORT_KEYS = ["station_id", "obs_time"]
 REPORT_PAYLOAD = config.REPORT_COLUMNS
 
 
-def arrival_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of `source_dir`, oldest file first, `files_per_batch` files per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def arrival_stream(spark: SparkSession, source_dir: str, schema: StructType, batch_bytes: int = 2**30) -> DataFrame:
+    """A stream over the Parquet files of `source_dir`, oldest file first, up to `batch_bytes` per batch.
+
+    Each batch reads what is stored of the keys it touches, so many small files are better merged together than one by one.
+    """
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .option("latestFirst", "false").parquet(source_dir))
 
 

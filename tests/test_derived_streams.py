@@ -63,6 +63,16 @@ def test_streaks_follow_every_change(spark, stations):
         assert sorted(map(str, derived.current_streaks(spark, f"{out}/streaks").collect())) == sorted(map(str, expected.collect()))
 
 
+def test_small_files_are_merged_together(spark):
+    out, sizes = run_folder(spark, "arrivals_test"), []
+    rows = raw_days(spark, [(1, d, 1.0, 0) for d in range(60)])
+    for i in range(2):
+        rows.repartition(5).write.parquet(f"{out}/in/s{i}")
+        stream = streams.arrival_stream(spark, f"{out}/in/s*", rows.schema)
+        streams.run(stream, lambda batch, _: sizes.append(batch.count()), f"{out}/checkpoint")
+    assert sizes == [60, 60]
+
+
 def test_a_new_day_writes_few_rows(spark, stations):
     out = run_folder(spark, "streaks_test")
     handle = derived.streaks_handler(stations, f"{out}/daily", f"{out}/streaks", f"{out}/quarantine")
