@@ -286,3 +286,19 @@ def test_nearest_stations_match_brute_force(spark):
         want = [(q, s) for q in range(1, 5) for _, _, s in [e for e in every if e[0] == q][:most]]
         got = spatial.nearest_stations(requests, stations, k).orderBy("request_id", "place").collect()
         assert [(r["request_id"], r["station_id"]) for r in got] == want
+
+
+def test_gaps_are_filled_in_order_of_distance(spark):
+    """Made-up days of three stations; the days of all requests are not shuffled, only those of the stations."""
+    day = lambda n: dt.date(2020, 12, 30) + dt.timedelta(days=n)
+    rows = spark.createDataFrame([(1, day(0), None, 1.0), (2, day(0), 2.0, 2.0), (2, day(1), None, None), (3, day(2), 3.0, None),
+                                  (3, day(0), 3.0, 3.0)], "station_id long, date date, a double, b double")
+    nearest = spark.createDataFrame([(7, 1, 1), (7, 2, 2), (8, 1, 1), (8, 3, 2), (9, 3, 1)],
+                                    "request_id long, station_id long, place int")
+    requests = spark.createDataFrame([(7, day(0), None), (8, day(0), day(2)), (9, day(1), day(1))],
+                                     "request_id long, start_date date, end_date date")
+    got = spatial.fill_from_next_nearest(spatial.rows_in_request_period(requests, nearest, rows), ["a", "b"], 2)
+    assert sorted(map(tuple, got.collect()), key=str) == [
+        (7, day(0), 2.0, 1.0), (7, day(1), None, None), (8, day(0), 3.0, 1.0), (8, day(2), 3.0, None)]
+    joins = got._jdf.queryExecution().optimizedPlan().toString()
+    assert joins.index("Join Inner") < joins.index("Aggregate [_home")
