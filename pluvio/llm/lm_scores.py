@@ -4,9 +4,9 @@ Texts are words in small ASCII letters and an end. A causal self-attention model
 chance from the ids before it; overlapping windows score each id once. A share of each word's chance comes from its
 frequency in the corpus, so that a rare word whose parts are unusual is worth at least that.
 
-Words are counted over all training texts. The attention weights, and what follows an id, are learned from every 16th
-run of 64 words, with texts one after another. Tasks learn from their own windows, and Spark averages their weights
-after every round.
+Words are counted over all training texts. The attention weights, and what follows an id, are learned from all of them
+too, with texts one after another. Tasks learn from their own windows, each window in one of the rounds, and Spark
+averages their weights after every round.
 
 Null and empty texts hold the end alone. Rows that repeat a doc_id are scored each. Long texts are scored whole, window
 by window. Without training texts all words are unknown.
@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.attention import GROUP, Counts, Model, fresh_weights, log_chances, smoothed, windows_of
+from pluvio.llm.attention import GROUP, Counts, Model, fresh_weights, log_chances, smoothed
 from pluvio.llm.common import keep, text_of
 
 END = b""  # stands among words for the end of a text
@@ -92,19 +92,25 @@ class Settings:
     window: int = 24
     step: int = 22
     d: int = 16
-    run: int = 64
-    every: int = 16
     rounds: int = 3
     beginnings: int = 4096
     by_frequency: float = 0.3
     seed: int = 1
 
 
+def training_windows(ids: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of ids, each with the id behind it, so that every id but the first is predicted once; and how many places of
+    each window count."""
+    first = np.arange(0, len(ids) - 1, window)
+    places = first[:, None] + np.arange(window + 1)
+    return ids[np.minimum(places, len(ids) - 1)], np.minimum(window, len(ids) - 1 - first)
+
+
 def gather(texts: DataFrame, settings: Settings) -> DataFrame:
     """What the model learns from: n by word, and windows of ids, each with the id behind it
     and the number of its places that count."""
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        subwords, counts, at = Subwords(settings.ranks), Counter(), 0
+        subwords, counts = Subwords(settings.ranks), Counter()
         word_rows = lambda: pd.DataFrame({"word": list(counts), "n": list(counts.values()), "windows": None})
         for batch in batches:
             words = words_of(batch["text"])[0]
@@ -112,15 +118,11 @@ def gather(texts: DataFrame, settings: Settings) -> DataFrame:
             if len(counts) > 500_000:
                 yield word_rows()
                 counts.clear()
-            runs = [words[lo:lo + settings.run] for lo in range(at, len(words), settings.run * settings.every)]
-            at = max(0, at + len(runs) * settings.run * settings.every - len(words))
-            if runs:
-                ids, lengths = subwords.encode([word for run in runs for word in run])
-                sizes = np.add.reduceat(lengths, np.cumsum([0, *map(len, runs[:-1])]))
-                first = 1 + np.cumsum(sizes) - sizes  # the first id of a run is seen only
-                seen, valid = windows_of(first, sizes - 1, settings.window, settings.window)
-                windows = np.column_stack([ids[seen], ids[np.minimum(seen[:, -1] + 1, len(ids) - 1)], valid.sum(axis=1)])
-                yield pd.DataFrame({"word": None, "n": len(windows), "windows": [windows.astype("<u2").tobytes()]})
+            if words:
+                ids = subwords.encode(words)[0]
+                windows, counted = training_windows(ids, settings.window)
+                yield pd.DataFrame({"word": None, "n": len(windows),
+                                    "windows": [np.column_stack([windows, counted]).astype("<u2").tobytes()]})
         yield word_rows()
 
     return keep(texts.mapInPandas(found, "word binary, n long, windows binary"), "lm_counts")
@@ -161,14 +163,14 @@ def fit(gathered: DataFrame, known: dict[bytes, int], settings: Settings) -> tup
     size = subwords.size
     windows = gathered.filter("windows is not null").select("windows")
 
-    def read(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = np.frombuffer(b"".join(batch["windows"]), "<u2").reshape(-1, settings.window + 2).astype(np.int64)
+    def read(stored: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = np.frombuffer(stored, "<u2").reshape(-1, settings.window + 2).astype(np.int64)
         return rows[:, :-2], rows[:, 1:-1], np.arange(settings.window) < rows[:, -1:]
 
     def pairs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size**2, np.int64)
-        for batch in batches:
-            seen, following, counts = read(batch)
+        for stored in (x for batch in batches for x in batch["windows"]):
+            seen, following, counts = read(stored)
             total += np.bincount((seen * size + following)[counts], minlength=len(total))
         yield pd.DataFrame({"pair": np.flatnonzero(total), "n": total[total > 0]})
 
@@ -181,8 +183,8 @@ def fit(gathered: DataFrame, known: dict[bytes, int], settings: Settings) -> tup
     for i in range(settings.rounds):
         def learned(batches: Iterator[pd.DataFrame], i=i, weights=weights) -> Iterator[pd.DataFrame]:
             def steps():
-                for batch in batches:
-                    rows = [part[i::settings.rounds] for part in read(batch)]
+                for stored in (x for batch in batches for x in batch["windows"]):
+                    rows = [part[i::settings.rounds] for part in read(stored)]
                     for lo in range(0, len(rows[0]), 64):
                         yield tuple(part[lo:lo + 64] for part in rows)
 

@@ -68,6 +68,16 @@ def test_windows_count_every_place_once():
     assert sorted(seen[counts].tolist()) == list(range(54))
 
 
+def test_every_id_is_learned_from(spark):
+    ranks = byte_ranks(os.environ["TOKENIZER_DIR"])
+    texts = [" ".join(f"word{i * j}" for j in range(i)) for i in range(1, 80)]
+    rows = lm_scores.gather(spark.createDataFrame([(t.encode(),) for t in texts], "text binary").coalesce(1),
+                            lm_scores.Settings(ranks)).filter("windows is not null").collect()
+    ids = lm_scores.Subwords(ranks).encode([w for t in texts for w in [*t.encode().split(), lm_scores.END]])[0].tolist()
+    windows = np.concatenate([np.frombuffer(r.windows, "<u2").reshape(-1, 26) for r in rows])
+    assert [x for w in windows.tolist() for x in w[1:1 + w[-1]]] == ids[1:]
+
+
 def test_scores(spark):
     rng = random.Random(5)
     words = ["The", "of", "Épée", "x-ray", "it's", "\x85", "日本"] + [f"{a}{b}" for a in "abcde" for b in ("ing", "tion", "er")]
