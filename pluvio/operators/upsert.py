@@ -32,6 +32,10 @@ def merge_latest(batch: DataFrame, target: str, batch_id: int, keys: list[str],
     store_batch(latest_versions(batch.select(*keys, *payload), keys, order, payload, count_col=None), target, batch_id)
 
 
+def batch_rows(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(f"{target}/batch_id={batch_id}")
+
+
 def stored_rows(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
     """The rows of all batches, or of those up to `upto`, with their `batch_id`.
 

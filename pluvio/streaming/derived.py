@@ -10,17 +10,17 @@ Every `merge_every` batches, the stored batches are merged into one copy.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pluvio import config
-from pluvio.functions.dates import day_start
 from pluvio.functions.weather import clamp_negative
 from pluvio.operators import ingest, quartiles, upsert
 from pluvio.sources.stored import finished
-from pluvio.streaming.ingest import (DAILY_KEYS, REPORT_KEYS, REPORT_PAYLOAD, current_daily, current_reports,
-                                     merge_daily_batch, merge_report_batch)
+from pluvio.streaming.ingest import (DAILY_KEYS, REPORT_KEYS, REPORT_PAYLOAD, current_daily, merge_daily_batch,
+                                     merge_report_batch)
 
 Handler = Callable[[DataFrame, int], None]
 STREAKS = ["prcp", "continuous_rain_days", "continuous_dry_days"]
@@ -36,6 +36,13 @@ def compact_derived(spark: SparkSession, target: str, batch_id: int, keys: list[
         rows, keys, ["batch_id"], ["batch_id", *columns], count_col=None))
 
 
+def together(*steps: Callable[[], None]) -> None:
+    """Run steps that don't need each other at the same time, as each alone leaves most of the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for step in [pool.submit(step) for step in steps]:
+            step.result()
+
+
 def is_due(batch_id: int, merge_every: int) -> bool:
     return batch_id % merge_every == merge_every - 1
 
@@ -106,23 +113,30 @@ def station_day_handler(stations: DataFrame, reports_target: str, daily_target:
         spark = batch.sparkSession
         reports = batch.filter(F.col("_stream") == "reports").drop("_stream", "time", *config.DAILY_COLUMNS)
         daily = batch.filter(F.col("_stream") == "daily").select("station_id", "time", *config.DAILY_COLUMNS)
-        merge_report_batch(reports, stations, reports_target, f"{quarantine}/reports", batch_id, midnight_only=True)
-        merge_daily_batch(daily, stations, daily_target, f"{quarantine}/daily", batch_id)
-        changed_reports = upsert.changes(spark, reports_target, batch_id, REPORT_KEYS, ingest.REPORT_ORDER,
-                                         [*REPORT_PAYLOAD, "date"])
-        changed = changed_reports.select("station_id", F.to_date("obs_time").alias("date")).union(
-            changed_days(spark, daily_target, batch_id).select(*DAILY_KEYS)).distinct()
-        r = current_reports(spark, reports_target, changed.select("station_id", day_start(F.col("date")).alias("obs_time")))
-        d = current_daily(spark, daily_target, changed).select(*DAILY_KEYS, *config.DAILY_MEASURES)
-        joined = r.select("station_id", F.to_date("obs_time").alias("date"), *config.REPORT_MEASURES).join(d, DAILY_KEYS)
+        together(lambda: merge_report_batch(reports, stations, reports_target, f"{quarantine}/reports", batch_id,
+                                            midnight_only=True),
+                 lambda: merge_daily_batch(daily, stations, daily_target, f"{quarantine}/daily", batch_id))
+        # Reports are those of 00:00, so their days are keys too.
+        by_day = lambda rows: rows.withColumnRenamed("date", "text").withColumn("date", F.to_date("obs_time"))
+        came = by_day(upsert.batch_rows(spark, reports_target, batch_id)).select(*DAILY_KEYS).union(
+            upsert.batch_rows(spark, daily_target, batch_id).select(*DAILY_KEYS))
+        newest = lambda rows, order, payload, measures, source: upsert.latest(
+            rows.join(came, DAILY_KEYS, "left_semi"), DAILY_KEYS, order, payload).select(
+            *DAILY_KEYS, *measures, (F.col("batch_id") == batch_id).alias(source))
+        r = newest(by_day(upsert.stored_rows(spark, reports_target, batch_id)), ingest.REPORT_ORDER,
+                   [*REPORT_PAYLOAD, "text"], config.REPORT_MEASURES, "new_report")
+        d = newest(upsert.stored_rows(spark, daily_target, batch_id), ingest.DAILY_ORDER, config.DAILY_COLUMNS,
+                   config.DAILY_MEASURES, "new_day")
+        joined = r.join(d, DAILY_KEYS).filter("new_report or new_day")
         upsert.store_batch(joined.select(*DAILY_KEYS, *config.SERIES_MEASURES), joined_target, batch_id)
         if summaries_target:
             quartiles.renew_summaries(current_series(spark, joined_target), upsert.stored_rows(spark, joined_target, batch_id)
                                       .filter(F.col("batch_id") == batch_id), config.SERIES_MEASURES, summaries_target, batch_id)
         if is_due(batch_id, merge_every):
-            compact_latest(spark, reports_target, batch_id, REPORT_KEYS, ingest.REPORT_ORDER, [*REPORT_PAYLOAD, "date"])
-            compact_latest(spark, daily_target, batch_id, DAILY_KEYS, ingest.DAILY_ORDER, config.DAILY_COLUMNS)
-            compact_derived(spark, joined_target, batch_id, DAILY_KEYS, config.SERIES_MEASURES)
+            together(lambda: compact_latest(spark, reports_target, batch_id, REPORT_KEYS, ingest.REPORT_ORDER,
+                                            [*REPORT_PAYLOAD, "date"]),
+                     lambda: compact_latest(spark, daily_target, batch_id, DAILY_KEYS, ingest.DAILY_ORDER, config.DAILY_COLUMNS),
+                     lambda: compact_derived(spark, joined_target, batch_id, DAILY_KEYS, config.SERIES_MEASURES))
     return handle
 
 

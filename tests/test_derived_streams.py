@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import statistics
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,13 @@ def test_monthly_sums_lose_replaced_values(spark, stations):
             assert r.monthly_rain_std == (pytest.approx(statistics.stdev(known), abs=1e-6) if len(known) > 1 else None)
 
 
+def test_independent_steps_run_at_the_same_time():
+    met = threading.Barrier(3, timeout=20)  # lets nobody pass before all three are there
+    derived.together(met.wait, met.wait, met.wait)
+    with pytest.raises(ZeroDivisionError):
+        derived.together(lambda: None, lambda: 1 / 0)
+
+
 def test_joined_days_are_written_alone(spark, stations):
     schema = "station_id long, date string, " + ", ".join(f"{c} double" for c in config.REPORT_MEASURES) + \
         ", DD string, N string, RRR string, tR double, source string, received_at timestamp"
