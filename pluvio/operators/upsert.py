@@ -5,7 +5,7 @@ the latest version of each key over all batches. So a merge that stops halfway l
 the same folder again. "Latest version" is a maximum under a total order, so neither the order of the batches nor a
 batch that is applied twice changes the table.
 
-`compact` writes what the batches so far amount to as one sorted copy beside them. Readers open the newest copy that was
+`compact` writes what the batches so far amount to as one copy beside them, in sorted files. Readers open the newest copy that was
 completed and the batches after it, so that reads do not slow down as batches add up. A copy that stops halfway is not
 used, and the batches stay, so nothing depends on it.
 """
@@ -54,9 +54,11 @@ def stored_rows(spark: SparkSession, target: str, upto: int | None = None) -> Da
 
 def compact(spark: SparkSession, target: str, batch_id: int, keys: list[str],
             merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Store `merge` of all rows up to `batch_id` (rows with a batch_id again), sorted by key, unless that was done."""
+    """Store `merge` of all rows up to `batch_id` (rows with a batch_id again), unless that was done.
+
+    Each file is sorted by key. `merge` groups by key, so its rows are written where they are, without another shuffle."""
     stage(spark, f"{target}_merged/upto={batch_id}", lambda: merge(stored_rows(spark, target, batch_id))
-          .repartitionByRange(*keys).sortWithinPartitions(*keys))
+          .sortWithinPartitions(*keys))
 
 
 def latest(rows: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
@@ -77,7 +79,7 @@ def changes(spark: SparkSession, target: str, batch_id: int, keys: list[str], or
             payload: list[str]) -> DataFrame:
     """The keys whose latest version came with batch `batch_id`: keys, `new` and `old` (structs; null for a new key)."""
     rows = stored_rows(spark, target, batch_id)
-    rows = rows.join(rows.filter(F.col("batch_id") == batch_id).select(*keys), keys, "left_semi")
+    rows = rows.join(batch_rows(spark, target, batch_id).select(*keys), keys, "left_semi")
     version = F.struct(*order, *[c for c in payload if c not in order], (-F.col("batch_id")).alias("_first"))
     found = rows.groupBy(*keys).agg(F.max(version).alias("new"),
                                     F.max(F.when(F.col("batch_id") < batch_id, version)).alias("old"))

@@ -19,8 +19,7 @@ from pluvio import config
 from pluvio.functions.weather import clamp_negative
 from pluvio.operators import ingest, quartiles, upsert
 from pluvio.sources.stored import finished
-from pluvio.streaming.ingest import (DAILY_KEYS, REPORT_KEYS, REPORT_PAYLOAD, current_daily, merge_daily_batch,
-                                     merge_report_batch)
+from pluvio.streaming.ingest import DAILY_KEYS, REPORT_KEYS, REPORT_PAYLOAD, merge_daily_batch, merge_report_batch
 
 Handler = Callable[[DataFrame, int], None]
 STREAKS = ["prcp", "continuous_rain_days", "continuous_dry_days"]
@@ -47,8 +46,11 @@ def is_due(batch_id: int, merge_every: int) -> bool:
     return batch_id % merge_every == merge_every - 1
 
 
-def changed_days(spark: SparkSession, daily_target: str, batch_id: int) -> DataFrame:
-    return upsert.changes(spark, daily_target, batch_id, DAILY_KEYS, ingest.DAILY_ORDER, config.DAILY_COLUMNS)
+def changed_rain(spark: SparkSession, daily_target: str, batch_id: int) -> DataFrame:
+    """The days whose rain comes from another version since batch `batch_id`.
+
+    Versions are ordered by fetching time and rain, so the other measurements can't decide which rain is the latest."""
+    return upsert.changes(spark, daily_target, batch_id, DAILY_KEYS, ingest.DAILY_ORDER, ingest.DAILY_ORDER)
 
 
 # ------------------------------------------------------------------------------------------------------ rain streaks
@@ -78,10 +80,11 @@ def streaks_handler(stations: DataFrame, daily_target: str, streaks_target: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merge_daily_batch(batch, stations, daily_target, quarantine, batch_id)
-        changed = changed_days(spark, daily_target, batch_id).select(*DAILY_KEYS, F.lit(True).alias("changed"))
+        changed = changed_rain(spark, daily_target, batch_id).select(*DAILY_KEYS, F.lit(True).alias("changed"))
         first = changed.groupBy("station_id").agg(F.min("date").alias("first"))
-        days = current_daily(spark, daily_target, first.select("station_id")).join(first, "station_id").filter(
-            F.col("date") >= F.col("first")).select(*DAILY_KEYS, "prcp").join(changed, DAILY_KEYS, "left")
+        rain = upsert.read_latest(spark, daily_target, DAILY_KEYS, ingest.DAILY_ORDER, ingest.DAILY_ORDER,
+                                  first.select("station_id"))
+        days = rain.join(first, "station_id").filter(F.col("date") >= F.col("first")).select(*DAILY_KEYS, "prcp").join(changed, DAILY_KEYS, "left")
         before = F.lit(0).alias("wet_before"), F.lit(0).alias("dry_before")
         if finished(spark, f"{streaks_target}/batch_id=*"):
             known = upsert.stored_rows(spark, streaks_target, batch_id).filter(F.col("batch_id") < batch_id)
@@ -173,7 +176,7 @@ def monthly_stats_handler(stations: DataFrame, daily_target: str, sums_target: s
         merge_daily_batch(batch, stations, daily_target, quarantine, batch_id)
         new, old = _contribution(F.col("new.prcp"), 1), _contribution(F.col("old.prcp"), -1)
         parts = F.filter(F.array(new, F.when(F.col("old").isNotNull(), old)), F.isnotnull)
-        changed = changed_days(spark, daily_target, batch_id).select("station_id", F.month("date").alias("month"), F.inline(parts))
+        changed = changed_rain(spark, daily_target, batch_id).select("station_id", F.month("date").alias("month"), F.inline(parts))
         upsert.store_batch(_summed(changed), sums_target, batch_id)
         if is_due(batch_id, merge_every):
             compact_latest(spark, daily_target, batch_id, DAILY_KEYS, ingest.DAILY_ORDER, config.DAILY_COLUMNS)

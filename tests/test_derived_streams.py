@@ -104,6 +104,17 @@ def test_monthly_sums_lose_replaced_values(spark, stations):
             assert r.monthly_rain_std == (pytest.approx(statistics.stdev(known), abs=1e-6) if len(known) > 1 else None)
 
 
+def test_changed_rain_needs_no_other_measurement(spark, stations):
+    out = run_folder(spark, "rain_test")
+    for i, rain in enumerate((1.0, 2.0)):
+        streams.merge_daily_batch(raw_days(spark, [(1, 0, rain, i), (1, i + 1, rain, i)]), stations, f"{out}/daily",
+                                  f"{out}/quarantine", i)
+    changed = derived.changed_rain(spark, f"{out}/daily", 1)
+    assert sorted((r.date, r.new.prcp, r.old and r.old.prcp) for r in changed.collect()) == [
+        (START, 2.0, 1.0), (START + dt.timedelta(days=2), 2.0, None)]
+    assert "tavg" not in changed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_independent_steps_run_at_the_same_time():
     met = threading.Barrier(3, timeout=20)  # lets nobody pass before all three are there
     derived.together(met.wait, met.wait, met.wait)
