@@ -34,9 +34,8 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 3/7/14-row means, standard deviations and trends of the key features."""
-    s = _series(spark, data_dir)
-    cols = feat.rolling_columns(KEY_FEATURES)
-    return s.select(*KEYS_DATE, *[c.alias(n) for n, c in cols.items()])
+    s = _series(spark, data_dir).select(*KEYS_DATE, *KEY_FEATURES)
+    return feat.with_rolling(s, KEY_FEATURES).drop(*KEY_FEATURES)
 
 
 def long_series_windows(spark: SparkSession, data_dir: str) -> DataFrame:

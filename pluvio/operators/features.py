@@ -8,6 +8,8 @@ many rolling columns share one window specification, so Spark evaluates them in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,32 +35,65 @@ def with_calendar(df: DataFrame, season_labels: list[str] | None = None) -> Data
     return df.withColumns(calendar_columns(config.ORDER, season_labels))
 
 
-def guarded_mean(x: Column, keys: list[str], n: int) -> Column:
-    """Mean of the last n values, null unless n rows exist and all are non-null."""
-    w = last_rows(keys, n)
-    return F.when(F.count(x).over(w) == n, F.avg(x).over(w))
+def guarded(aggregate: Callable[[Column], Column], x: Column, keys: list[str], n: int, back: int = 0) -> Column:
+    """`aggregate` of the n values that end `back` rows before this one, null unless n rows exist and all are non-null."""
+    w = _w(keys).rowsBetween(1 - n - back, -back)
+    return F.when(F.count(x).over(w) == n, aggregate(x).over(w))
 
 
-def guarded_std(x: Column, keys: list[str], n: int) -> Column:
-    w = last_rows(keys, n)
-    return F.when(F.count(x).over(w) == n, F.stddev_samp(x).over(w))
+STATISTICS = {"mean": F.avg, "std": F.stddev_samp}
 
 
-def rolling_columns(features: list[str], windows: tuple[int, ...] = config.ROLLING_WINDOWS,
-                    keys: list[str] | None = None) -> dict[str, Column]:
-    """`{f}_rolling_mean_{n}`, `{f}_rolling_std_{n}`, `{f}_trend_{n}` (n-row mean minus 2n-row mean)."""
-    keys = _keys(keys)
+def _from_parts(features: list[str], windows: tuple[int, ...], part: Callable[[str, str, int, int], Column]
+                ) -> dict[str, Column]:
+    """The rolling columns, where `part(kind, f, n, back)` gives the mean or std of the n rows that end `back` rows before.
+
+    A frame that a shorter one divides consists of such parts: its mean and deviation follow from theirs."""
     cols: dict[str, Column] = {}
     for f in features:
-        x = F.col(f)
+        def parts(kind: str, n: int, f=f) -> tuple[int, list[Column]]:
+            size = min(m for m in windows if n % m == 0)
+            return size, [part(kind, f, size, back) for back in range(0, n, size)]
+
+        def mean(n: int, parts=parts) -> Column:
+            means = parts("mean", n)[1]
+            return sum(means[1:], means[0]) / len(means)
+
         for n in windows:
-            mean_n = guarded_mean(x, keys, n)
-            cols[f"{f}_rolling_mean_{n}"] = mean_n
-            cols[f"{f}_rolling_std_{n}"] = guarded_std(x, keys, n)
-            cols[f"{f}_trend_{n}"] = mean_n - guarded_mean(x, keys, 2 * n)
+            size, stds = parts("std", n)
+            squares = [F.coalesce(std, F.lit(0.0)) ** 2 * (size - 1) + (m - mean(n)) ** 2 * size
+                       for std, m in zip(stds, parts("mean", n)[1])]
+            cols[f"{f}_rolling_mean_{n}"] = mean(n)
+            cols[f"{f}_rolling_std_{n}"] = stds[0] if size == n else F.sqrt(sum(squares[1:], squares[0]) / (n - 1))
+            cols[f"{f}_trend_{n}"] = mean(n) - mean(2 * n)
     return cols
 
 
+def rolling_columns(features: list[str], windows: tuple[int, ...] = config.ROLLING_WINDOWS,
+                    keys: list[str] | None = None) -> dict[str, Column]:
+    """`{f}_rolling_mean_{n}`, `{f}_rolling_std_{n}`, `{f}_trend_{n}` (n-row mean minus 2n-row mean)."""
+    keys = _keys(keys)
+    return _from_parts(features, windows, lambda kind, f, n, back: guarded(STATISTICS[kind], F.col(f), keys, n, back))
+
+
+def with_rolling(df: DataFrame, features: list[str], windows: tuple[int, ...] = config.ROLLING_WINDOWS,
+                 keys: list[str] | None = None) -> DataFrame:
+    """Add the columns of `rolling_columns`, in less time: Spark goes through a whole frame for each row, so only the parts
+    that end at a row are computed there, and the earlier ones are taken from the rows where they end."""
+    keys, needed = _keys(keys), {}
+
+    def part(kind: str, f: str, n: int, back: int) -> Column:
+        name = f"_{f}_{kind}_{n}"
+        needed[f"{name}_{back}"] = (f"{name}_0", kind, f, n, back)
+        return F.col(f"{name}_{back}")
+
+    cols = _from_parts(features, windows, part)
+    out = df.withColumns({name: guarded(STATISTICS[kind], F.col(f), keys, n)
+                          for name, (_, kind, f, n, back) in needed.items() if back == 0})
+    out = out.withColumns({name: F.lag(here, back).over(_w(keys)) for name, (here, *_, back) in needed.items() if back})
+    return out.select(*df.columns, *[c.alias(name) for name, c in cols.items()])
+
+
 def same_day_history_columns(col: str = config.TARGET, windows: tuple[int, ...] = config.ROLLING_WINDOWS,
                              keys: list[str] | None = None) -> dict[str, Column]:
     """`{col}_historical_mean_{n}`: mean of the non-null values over the last n rows with the same

@@ -67,9 +67,8 @@ def windows_and_streaks(rows: DataFrame, measures: list[str], rain: str, keys: l
     within = [*keys, "_block"]
     so_far = Window.partitionBy(*within).orderBy(config.ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seen = lambda ended: F.coalesce(F.max(ended).over(so_far), F.lit(False))
-    out = outliers.rain_streaks(blocks, "_rain", within).select(
-        "*", *[c.alias(name) for name, c in features.rolling_columns(measures, keys=within).items()],
-        seen(F.col("_rain") == 0).alias("_dry_seen"), seen(F.col("_rain") > 0).alias("_wet_seen"))
+    out = features.with_rolling(outliers.rain_streaks(blocks, "_rain", within), measures, keys=within).select(
+        "*", seen(F.col("_rain") == 0).alias("_dry_seen"), seen(F.col("_rain") > 0).alias("_wet_seen"))
     streak = lambda days, ended, earlier: F.col(days) + F.when(F.col(ended), F.lit(0)).otherwise(F.col(earlier))
     return out.filter("_block = _own").join(before, within).select(
         *keys, config.ORDER, rain, *features.rolling_columns(measures, keys=within),

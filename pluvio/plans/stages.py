@@ -87,19 +87,15 @@ def imputed_stage_compat(cleaned: DataFrame, seed: int = 0) -> DataFrame:
     return impute.donor_fill(cleaned, cols, seed=seed)
 
 
-def _rolling_in_order(key_features: list[str]) -> dict:
-    cols = feat.rolling_columns(key_features)
-    hist = feat.same_day_history_columns(config.TARGET)
-    ordered = {}
+def _rolling_in_order(key_features: list[str]) -> list[str]:
+    """The rolling and same-day columns of the feature table, in its order."""
+    names = []
     for f in key_features:
         for n in config.ROLLING_WINDOWS:
-            for kind in ("rolling_mean", "rolling_std", "trend"):
-                name = f"{f}_{kind}_{n}"
-                ordered[name] = cols[name]
+            names += [f"{f}_rolling_mean_{n}", f"{f}_rolling_std_{n}", f"{f}_trend_{n}"]
             if f == config.TARGET:
-                ordered[f"{f}_historical_mean_{n}"] = hist[f"{f}_historical_mean_{n}"]
-                ordered[f"{f}_historical_diff_{n}"] = None
-    return ordered
+                names += [f"{f}_historical_mean_{n}", f"{f}_historical_diff_{n}"]
+    return names
 
 
 def engineer_features(imputed: DataFrame, compat: bool = False,
@@ -124,9 +120,9 @@ def engineer_features(imputed: DataFrame, compat: bool = False,
     df = feat.with_calendar(df, seasons)
 
     rolling = _rolling_in_order(key_features)
-    df = df.withColumns({k: v for k, v in rolling.items() if v is not None})
-    df = df.withColumns({k: F.col(config.TARGET) - F.col(k.replace("_diff_", "_mean_"))
-                         for k, v in rolling.items() if v is None})
+    df = feat.with_rolling(df, key_features)
+    if config.TARGET in key_features:
+        df = feat.with_same_day_history(df)
     df = df.select(*[c for c in df.columns if c not in rolling], *rolling)
 
     df = outliers.p95_extreme_flag(df, config.TARGET)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,21 @@ def test_rolling_guards_and_trend(spark):
     assert _col(out, "T_trend_3") == [None] * 5 + [1.5, None, None]
 
 
+def test_long_frames_are_put_together_from_short_ones(spark):
+    # Made-up values with a gap; every result is compared with the plain statistics of its frame.
+    values = [float(i * i % 23) if i != 31 else None for i in range(70)]
+    df = feat.with_rolling(_series(spark, values, col="T"), ["T"])
+    frames = lambda n: [values[i + 1 - n:i + 1] if i + 1 >= n and None not in values[i + 1 - n:i + 1] else None
+                        for i in range(len(values))]
+    for n in (3, 7, 14):
+        means, longer = ([x and statistics.fmean(x) for x in frames(m)] for m in (n, 2 * n))
+        assert _col(df, f"T_rolling_mean_{n}") == pytest.approx(means)
+        assert _col(df, f"T_rolling_std_{n}") == pytest.approx([x and statistics.stdev(x) for x in frames(n)])
+        assert _col(df, f"T_trend_{n}") == pytest.approx([None if b is None else a - b for a, b in zip(means, longer)])
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "RowFrame, -6" in plan and "RowFrame, -13, c" not in plan and "RowFrame, -27" not in plan  # frames of 14 and 28 rows are not gone through
+
+
 def test_rows_not_days(spark):
     # Missing days do not break a row frame: three rows a week apart still make a 3-row mean.
     df = _series(spark, [3, 6, 9], col="T", step=7)
