@@ -30,14 +30,15 @@ from pluvio.llm.attention import GROUP, Counts, Model, fresh_weights, log_chance
 from pluvio.llm.common import keep, text_of
 
 END = b""  # stands among words for the end of a text
+HELD_WORDS = 100_000  # at once by each table of words that a task fills; more cost memory in every worker, fewer time
 COMMON_WORDS = 2**22  # each of them makes up more than one in as many words, so there cannot be more
 
 
 class Subwords(dict):
     """Subword ids (16 bits each, as bytes) by word, of the first `pieces` entries of a byte-level BPE vocabulary.
 
-    Id 0 is the end of a text. Ids that begin a word come before all others and fill whole groups. Emptied at 400,000
-    words, which costs time only.
+    Id 0 is the end of a text. Ids that begin a word come before all others and fill whole groups. Emptied at
+    `HELD_WORDS`, which costs time only.
     """
 
     def __init__(self, ranks: dict[bytes, int], pieces: int = 1000):
@@ -63,7 +64,7 @@ class Subwords(dict):
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words behind an end, and the number of ids of each word."""
-        if len(self) > 400_000:
+        if len(self) > HELD_WORDS:
             self.clear()
         self[END] = b"\0\0"
         parts = list(map(self.get, words))
@@ -115,7 +116,7 @@ def gather(texts: DataFrame, settings: Settings) -> DataFrame:
         for batch in batches:
             words = words_of(batch["text"])[0]
             counts.update(words)
-            if len(counts) > 500_000:
+            if len(counts) > HELD_WORDS:
                 yield word_rows()
                 counts.clear()
             if words:

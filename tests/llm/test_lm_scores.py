@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from pluvio.llm import attention, lm_scores
@@ -101,3 +102,15 @@ def test_scores(spark):
 
 def test_no_documents(spark):
     assert lm_scores.score(spark.createDataFrame([], "doc_id long, text string"), byte_ranks()).collect() == []
+
+
+def test_a_task_holds_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(lm_scores, "keep", lambda found, job: found)
+
+    class Texts:  # hands the task's function back
+        mapInPandas = staticmethod(lambda task, schema: task)
+
+    batches = [pd.DataFrame({"text": [b" ".join(b"w%d" % i for i in range(lo, lo + 60_000))]}) for lo in range(0, 240_000, 60_000)]
+    counts = [rows.dropna(subset="word") for rows in lm_scores.gather(Texts, lm_scores.Settings(byte_ranks()))(iter(batches))]
+    assert max(map(len, counts)) < 170_000
+    assert sum(rows["n"].sum() for rows in counts) == 240_004
