@@ -1,9 +1,9 @@
 """Strict parsing of the day and time texts found in the raw weather files.
 
 Every parser returns a Column that is null when the text is not one of the accepted forms or does not name a
-real calendar day and clock time. Nothing is guessed: `2020-1-2` or a trailing time are rejected. Each accepted
-form is gated by a cheap shape test and parsed by one strict built-in parser call, so the text is never split
-into parts that would each re-run the trimming.
+real calendar day and clock time. Nothing is guessed: `2020-1-2` or a trailing time are rejected. A shape test accepts
+each form, which is then written the ISO way, as Spark casts such texts several times faster than it parses them by a
+pattern.
 """
 
 from __future__ import annotations
@@ -25,27 +25,21 @@ def strip_space(text: Column) -> Column:
 def parse_daily_day(text: Column) -> Column:
     """Day of the daily file: `yyyy-MM-dd`, `yyyy/MM/dd` or `yyyy-MM-dd 00:00:00` after trimming, as a DATE."""
     t = strip_space(text)
-    return F.coalesce(
-        F.when(t.rlike(rf"^{_DAY}$"), F.try_to_date(t, "yyyy-MM-dd")),
-        F.when(t.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.try_to_date(t, "yyyy/MM/dd")),
-        F.when(t.rlike(rf"^{_DAY} 00:00:00$"), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")),
-    )
+    return F.when(t.rlike(rf"^{_DAY}( 00:00:00)?$"), t).when(
+        t.rlike(r"^\d{4}/\d{2}/\d{2}$"), F.translate(t, "/", "-")).try_cast("date")
 
 
 def parse_report_time(text: Column) -> Column:
     """Local time of the station file as TIMESTAMP_NTZ.
 
     Accepted after trimming: `dd.MM.yyyy HH:mm`, `yyyy-MM-dd HH:mm:ss` and `yyyy-MM-dd` (meaning 00:00). The day
-    must exist, the hour be 00-23 and minutes and seconds 00-59; anything else gives null. The parser reads the
-    wall-clock time in the session time zone, which the jobs keep at UTC, and returns it without a zone.
+    must exist, the hour be 00-23 and minutes and seconds 00-59; anything else gives null.
     """
     t = strip_space(text)
-    ts = F.coalesce(
-        F.when(t.rlike(r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}$"), F.try_to_timestamp(t, F.lit("dd.MM.yyyy HH:mm"))),
-        F.when(t.rlike(rf"^{_DAY} \d{{2}}:\d{{2}}:\d{{2}}$"), F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))),
-        F.when(t.rlike(rf"^{_DAY}$"), F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))),
-    )
-    return ts.cast("timestamp_ntz")
+    part = lambda first, n: F.substring(t, first, n)
+    iso = F.concat_ws("-", part(7, 4), part(4, 2), F.concat(part(1, 2), part(11, 6)))
+    return F.when(t.rlike(r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}\z"), iso).when(
+        t.rlike(rf"^{_DAY}( \d{{2}}:\d{{2}}:\d{{2}})?\z"), t).try_cast("timestamp_ntz")
 
 
 def is_midnight_text(text: Column) -> Column:

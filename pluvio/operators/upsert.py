@@ -69,10 +69,14 @@ def latest(rows: DataFrame, keys: list[str], order: list[str], payload: list[str
 
 def read_latest(spark: SparkSession, target: str, keys: list[str], order: list[str], payload: list[str],
                 only: DataFrame | None = None) -> DataFrame:
-    """The latest version of each key; of those that match the columns of `only`, if given."""
+    """The latest version of each key; of those that match the columns of `only`, if given.
+
+    A batch holds each key once, so there is next to nothing to combine before the shuffle. The rows are dealt by key first,
+    which leaves one sort instead of two."""
     rows = stored_rows(spark, target)
     rows = rows if only is None else rows.join(only, only.columns, "left_semi")
-    return latest_versions(rows.select(*keys, *payload), keys, order, payload, count_col=None).select(*keys, *payload)
+    rows = rows.select(*keys, *payload).repartition(*keys)
+    return latest_versions(rows, keys, order, payload, count_col=None).select(*keys, *payload)
 
 
 def changes(spark: SparkSession, target: str, batch_id: int, keys: list[str], order: list[str],

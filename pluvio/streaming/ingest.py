@@ -3,7 +3,8 @@
 Each stream reads arrival files (Parquet) in arrival order with Structured Streaming's file source, validates
 every micro-batch with the batch ingestion rules, writes rejected rows to a quarantine partition named by the
 batch id, and merges usable rows into a stored table that keeps the latest version per key. There is no lateness
-cut-off: a row fetched years after its day simply replaces an older version when it is newer.
+cut-off: a row fetched years after its day simply replaces an older version when it is newer. A batch's files are read
+once for the rejects and once for the rest: that takes less time than to hold its rows, and leaves the memory to the merge.
 
 Restart safety: the checkpoint records which files each batch read. After a stop or a crash, the restarted query
 re-runs the last uncommitted batch on the same files; its quarantine partition is overwritten and its merge is a
@@ -57,15 +58,11 @@ def merge_daily_batch(batch: DataFrame, stations: DataFrame, target: str, quaran
 def merge_report_batch(batch: DataFrame, stations: DataFrame, target: str, quarantine: str, batch_id: int,
                        midnight_only: bool = False) -> None:
     """Validate one batch of station reports, quarantine the rejects and merge the rest."""
-    tagged = ingest.tagged_reports(batch, stations).persist()
-    try:
-        _write_quarantine(tagged.filter(F.col("reason").isNotNull()).drop("obs_time"), quarantine, batch_id)
-        usable = tagged.filter(F.col("reason").isNull()).drop("reason")
-        if midnight_only:
-            usable = usable.filter(is_midnight_text(F.col("date")))
-        upsert.merge_latest(usable, target, batch_id, REPORT_KEYS, ingest.REPORT_ORDER, REPORT_PAYLOAD + ["date"])
-    finally:
-        tagged.unpersist()
+    _write_quarantine(ingest.quarantine_reports(batch, stations), quarantine, batch_id)
+    usable = ingest.usable_reports(batch, stations).withColumnRenamed("raw_time", "date")
+    if midnight_only:
+        usable = usable.filter(is_midnight_text(F.col("date")))
+    upsert.merge_latest(usable, target, batch_id, REPORT_KEYS, ingest.REPORT_ORDER, REPORT_PAYLOAD + ["date"])
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
