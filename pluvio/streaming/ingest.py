@@ -46,13 +46,9 @@ def _write_quarantine(rejected: DataFrame, quarantine: str, batch_id: int) -> No
 
 def merge_daily_batch(batch: DataFrame, stations: DataFrame, target: str, quarantine: str, batch_id: int) -> None:
     """Validate one batch of daily rows, quarantine the rejects and merge the rest."""
-    tagged = ingest.tagged_daily(batch, stations).persist()
-    try:
-        _write_quarantine(tagged.filter(F.col("reason").isNotNull()).drop("date"), quarantine, batch_id)
-        usable = tagged.filter(F.col("reason").isNull()).drop("reason")
-        upsert.merge_latest(usable, target, batch_id, DAILY_KEYS, ingest.DAILY_ORDER, config.DAILY_COLUMNS)
-    finally:
-        tagged.unpersist()
+    _write_quarantine(ingest.quarantine_daily(batch, stations), quarantine, batch_id)
+    upsert.merge_latest(ingest.usable_daily(batch, stations), target, batch_id, DAILY_KEYS, ingest.DAILY_ORDER,
+                        config.DAILY_COLUMNS)
 
 
 def merge_report_batch(batch: DataFrame, stations: DataFrame, target: str, quarantine: str, batch_id: int,

@@ -42,3 +42,8 @@ def test_reports_merge_without_holding_the_batch(spark, merged, nothing_held):
     found = ingest.current_reports(spark, merged(ingest.merge_report_batch, "date", "received_at", config.REPORT_COLUMNS))
     assert sorts(found) == 1
     assert sorted((r.obs_time.day, r.T) for r in found.collect()) == [(1, 0.0), (2, 1.0)]
+
+
+def test_days_merge_without_holding_the_batch(spark, merged, nothing_held):
+    found = ingest.current_daily(spark, merged(ingest.merge_daily_batch, "time", "fetched_at", config.DAILY_COLUMNS))
+    assert sorted((r.date.day, r.prcp) for r in found.collect()) == [(1, 0.0), (2, 1.0)]
