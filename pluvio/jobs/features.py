@@ -181,10 +181,7 @@ def sequence_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """14-row input sequences per station, labelled with the next row's (scaled) rain, written as a table."""
     tables = prepared_tables(spark, data_dir, "training_sequences")
-    features = tables["features"]
-    chans = sequences.sequence_channels(features.columns)
-    samples = sequences.training_sequences(by_station(features), chans)
-    return stored.materialize(samples, f"{tables['folder']}/samples")
+    return store_samples(tables["features"], tables["folder"])
 
 
 def forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,3 +197,12 @@ def forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequences_from(features: DataFrame) -> DataFrame:
     chans = sequences.sequence_channels(features.columns)
     return sequences.training_sequences(by_station(features), chans)
+
+
+def store_samples(features: DataFrame, folder: str) -> DataFrame:
+    """The training sequences, stored in `folder` unless an earlier start completed them there.
+
+    Neighbouring samples share all feature rows but one. Written plainly, these are equal bytes, which compression finds;
+    numbered by a dictionary, they take more time and more space."""
+    return stored.stage(features.sparkSession, f"{folder}/samples", lambda: sequences_from(features),
+                        **{"parquet.enable.dictionary": "false"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pluvio import config
 from pluvio.jobs import inputs
-from pluvio.jobs.features import prepare, prepared_tables, sequences_from
+from pluvio.jobs.features import prepare, prepared_tables, store_samples
 from pluvio.operators import impute, profile
 from pluvio.operators.series import by_station
 from pluvio.plans import stages
@@ -69,7 +69,7 @@ def _write_results(tables: dict) -> tuple[DataFrame, DataFrame]:
     """Cut the samples of the prepared tables and sum up the run; both stored: (samples, report)."""
     out, features = tables["folder"], tables["features"]
     spark = features.sparkSession
-    samples = stored.stage(spark, f"{out}/samples", lambda: sequences_from(features))
+    samples = store_samples(features, out)
     return samples, stored.stage(spark, f"{out}/report", lambda: report(
         features, samples, len(stages.feature_channels(features)), tables["imputed"]))
 

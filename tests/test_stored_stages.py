@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.dataset
 import pytest
+from pyspark.sql import functions as F
 
-from pluvio.jobs import ingest, stages
+from pluvio.jobs import features, ingest, stages
 from pluvio.plans import stages as plans
+from pluvio.session import run_folder
 from tests.compare import assert_same_rows
 
 
@@ -38,3 +41,13 @@ def test_a_slice_reads_a_small_share(spark, sf_small):
     while scan.children().size():
         scan = scan.children().apply(0)
     assert 0 < len(rows) <= 31 and scan.metrics().apply("numOutputRows").value() <= 1500 < archive.count() / 5
+
+
+def test_samples_are_stored_as_plain_values(spark):
+    rows = spark.range(40).select(F.lit(1).alias("station_id"), F.date_add(F.lit(dt.date(2020, 1, 1)), F.col("id").cast("int")).alias("date"),
+                                  F.rand(1).alias("prcp"), F.rand(2).alias("prcp_trend_3"))
+    out = run_folder(spark, "samples_test")
+    assert features.store_samples(rows, out).count() == 26
+    files = list(pyarrow.dataset.dataset(f"{out}/samples".removeprefix("file:"), format="parquet").get_fragments())
+    groups = [file.metadata.row_group(i) for file in files for i in range(file.metadata.num_row_groups)]
+    assert not any("DICTIONARY" in e for g in groups for i in range(g.num_columns) for e in g.column(i).encodings)
